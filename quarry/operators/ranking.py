@@ -81,3 +81,35 @@ def exact_median(df: DataFrame, col: str) -> float | None:
     if n == 0:
         return None
     return (vals[(n - 1) // 2] + vals[n // 2]) / 2.0
+
+
+def rank_within(
+    df: DataFrame, partition: list[str], order: str, block_size: int = 4096
+) -> DataFrame:
+    """Add ``_rank``, the 0-based position of each row by ``order`` within ``partition``.
+
+    ``order`` is an integer key. Rows are cut into blocks of ``block_size``
+    consecutive key values; blocks are counted, each block's offset is the
+    total of earlier blocks of its partition (a window over the small table
+    of block counts), and a row's rank is its offset plus its position in its
+    block. A partition holding a large share of all rows is ranked by many
+    tasks, one per block, instead of one.
+    """
+    from pyspark.sql.window import Window
+
+    from quarry.operators.joins import broadcast_if_small
+
+    blocked = df.withColumn("_blk", F.floor(F.col(order) / block_size))
+    counts = blocked.groupBy(*partition, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(
+        *partition, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    inner = Window.partitionBy(*partition, "_blk").orderBy(order)
+    return (
+        blocked.join(broadcast_if_small(offsets), [*partition, "_blk"])
+        .withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1)
+        .drop("_blk", "_off")
+    )

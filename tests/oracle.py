@@ -25,38 +25,56 @@ def duck(data_dir: str):
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits}g}")
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return v
     return v
 
 
-def rows_of_spark(df, digits=6):
-    return [tuple(_norm(v, digits) for v in r) for r in df.collect()]
+def rows_of_spark(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def rows_of_sql(data_dir, sql, digits=6):
+def rows_of_sql(data_dir, sql):
     con = duck(data_dir)
-    return [tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()]
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def _sort_text(x):
+    if x is None:
+        return "~"
+    if isinstance(x, float):
+        return f"{x:.4e}"
+    if isinstance(x, tuple):
+        return "(" + ",".join(_sort_text(y) for y in x) + ")"
+    return str(x)
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
+    return tuple(_sort_text(x) for x in row)
+
+
+def _close(a, b, rel, abs_tol):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    return a == b
 
 
-def assert_matches(df, data_dir, sql, digits=6, ordered=False):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(data_dir, sql, digits)
+def assert_matches(df, data_dir, sql, rel=1e-7, abs_tol=1e-9, ordered=False):
+    got = rows_of_spark(df)
+    want = rows_of_sql(data_dir, sql)
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row {g} != expected {w}"
+        assert _close(g, w, rel, abs_tol), f"row {g} != expected {w}"
