@@ -5,11 +5,12 @@ digits of ``md5('<seed>:<id>')``, ties broken by the id. It depends only on
 (seed, id), never on partitioning or arrival order, and DuckDB computes the
 same value.
 
-Exact sizes need each row's global rank in that order. An unpartitioned
-window would rank every row in one task; instead rows fall into hash-range
-buckets (the hash is uniform, so buckets are balanced whatever the data),
-bucket sizes are counted in parallel, and each row's rank is its bucket's
-offset plus its position inside the bucket.
+Exact sizes need the rows at a few global ranks of that order. An
+unpartitioned window would rank every row in one task; instead rows fall
+into hash-range buckets (the hash is uniform, so buckets are balanced
+whatever the data), bucket sizes are counted in parallel, and only the
+bucket holding a wanted rank is read to find the key at that rank. Split
+membership is then a comparison with that key: no window and no join.
 """
 
 from __future__ import annotations
@@ -30,51 +31,68 @@ def shuffle_key(seed: int, id_col: str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, HASH_HEX_DIGITS), 16, 10).cast("long")
 
 
-def shuffled_rank(df: DataFrame, id_col: str, seed: int) -> tuple[DataFrame, int]:
-    """``df`` with ``_rank``, the 0-based position in seeded shuffle order.
-
-    Returns the frame and the row count. Only bucket counts (at most
-    2^RANK_BUCKET_BITS rows) are read on the driver.
-    """
+def _keyed(df: DataFrame, id_col: str, seed: int) -> DataFrame:
     shift = HASH_HEX_DIGITS * 4 - RANK_BUCKET_BITS
-    keyed = df.withColumn("_h", shuffle_key(seed, id_col)).withColumn(
+    return df.withColumn("_h", shuffle_key(seed, id_col)).withColumn(
         "_b", F.shiftright("_h", shift)
     )
+
+
+def rank_keys(df: DataFrame, id_col: str, seed: int, ranks: list[int]) -> tuple[int, dict]:
+    """(n, {rank: (hash, id)}): the shuffle key of the row at each 0-based rank.
+
+    Bucket sizes are counted in parallel (at most 2^RANK_BUCKET_BITS rows
+    reach the driver); only the bucket holding a wanted rank is read, and a
+    uniform hash keeps every bucket near n / 2^RANK_BUCKET_BITS rows.
+    """
+    keyed = _keyed(df, id_col, seed)
     counts = sorted(
         (r._b, r.n) for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets, total = [], 0
-    for b, n in counts:
-        offsets.append((b, total))
-        total += n
-    spark = df.sparkSession
-    off = spark.createDataFrame(offsets or [(0, 0)], "_b long, _off long")
-    w = Window.partitionBy("_b").orderBy("_h", id_col)
-    ranked = keyed.join(F.broadcast(off), "_b").withColumn(
-        "_rank", F.col("_off") + F.row_number().over(w) - 1
-    )
-    return ranked.drop("_h", "_b", "_off"), total
+    n = sum(c for _, c in counts)
+    out: dict = {}
+    cum = 0
+    for b, c in counts:
+        inside = [r for r in ranks if cum <= r < cum + c]
+        if inside:
+            rows = sorted(
+                (r._h, r[id_col])
+                for r in keyed.filter(F.col("_b") == b).select("_h", id_col).collect()
+            )
+            for r in inside:
+                out[r] = rows[r - cum]
+        cum += c
+    return n, out
+
+
+def before_key(id_col: str, seed: int, key) -> Column:
+    """True for rows that come before ``key`` in the seeded shuffle order."""
+    if key is None:
+        return F.lit(True)
+    h, i = key
+    hv = shuffle_key(seed, id_col)
+    return (hv < F.lit(h)) | ((hv == F.lit(h)) & (F.col(id_col) < F.lit(i)))
 
 
 def train_test_split(df: DataFrame, id_col: str, test_size: float = 0.3, seed: int = 0) -> DataFrame:
     """Add ``split``: exactly ceil(n * test_size) 'test' rows, the rest 'train'."""
-    ranked, n = shuffled_rank(df, id_col, seed)
+    n = df.count()
     n_test = math.ceil(n * test_size - 1e-12)
-    split = F.when(F.col("_rank") < n_test, "test").otherwise("train")
-    return ranked.withColumn("split", split).drop("_rank")
+    _, keys = rank_keys(df, id_col, seed, [n_test])
+    test = F.lit(False) if n_test <= 0 else before_key(id_col, seed, keys.get(n_test))
+    return df.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def train_val_test_split(df: DataFrame, id_col: str, seed: int = 0, holdout: float = 0.3) -> DataFrame:
     """Add ``split``: ceil(0.3 n) held out, of which ceil(half) 'test' and the rest 'val'."""
-    ranked, n = shuffled_rank(df, id_col, seed)
+    n = df.count()
     h = math.ceil(n * holdout - 1e-12)
     n_test = math.ceil(0.5 * h)
-    split = (
-        F.when(F.col("_rank") < n_test, "test")
-        .when(F.col("_rank") < h, "val")
-        .otherwise("train")
-    )
-    return ranked.withColumn("split", split).drop("_rank")
+    _, keys = rank_keys(df, id_col, seed, [n_test, h])
+    test = F.lit(False) if n_test <= 0 else before_key(id_col, seed, keys.get(n_test))
+    held = F.lit(False) if h <= 0 else before_key(id_col, seed, keys.get(h))
+    split = F.when(test, "test").when(held, "val").otherwise("train")
+    return df.withColumn("split", split)
 
 
 def fold_size(n: int, k: int) -> int:
@@ -84,13 +102,39 @@ def fold_size(n: int, k: int) -> int:
 
 def kfold_assign(df: DataFrame, id_col: str, k: int = 5, seed: int = 0) -> DataFrame:
     """Add ``fold``: folds 0..k-2 hold round(n/k) shuffled rows, fold k-1 the rest."""
-    ranked, n = shuffled_rank(df, id_col, seed)
+    n = df.count()
     size = fold_size(n, k)
     if size == 0:
-        fold = F.lit(k - 1)
-    else:
-        fold = F.least(F.floor(F.col("_rank") / size), F.lit(k - 1))
-    return ranked.withColumn("fold", fold.cast("int")).drop("_rank")
+        return df.withColumn("fold", F.lit(k - 1).cast("int"))
+    cuts = [j * size for j in range(1, k)]
+    _, keys = rank_keys(df, id_col, seed, cuts)
+    fold = F.lit(0)
+    for c in cuts:
+        fold = fold + F.when(before_key(id_col, seed, keys.get(c)), 0).otherwise(1)
+    return df.withColumn("fold", fold.cast("int"))
+
+
+def shuffled_rank(df: DataFrame, id_col: str, seed: int) -> tuple[DataFrame, int]:
+    """``df`` with ``_rank``, the 0-based position in seeded shuffle order, and n.
+
+    The rank is the bucket's offset (from parallel bucket counts) plus the
+    row's position within its bucket.
+    """
+    keyed = _keyed(df, id_col, seed)
+    counts = sorted(
+        (r._b, r.n) for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    offsets, total = [], 0
+    for b, n in counts:
+        offsets.append((b, total))
+        total += n
+    spark = df.sparkSession
+    off = spark.createDataFrame(offsets or [(0, 0)], "_b long, _off long")
+    w = Window.partitionBy("_b").orderBy("_h", id_col)
+    ranked = keyed.join(F.broadcast(off), "_b").withColumn(
+        "_rank", F.col("_off") + F.row_number().over(w) - 1
+    )
+    return ranked.drop("_h", "_b", "_off"), total
 
 
 def kfold_rotations(folds: DataFrame, k: int) -> DataFrame:
