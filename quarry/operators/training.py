@@ -349,3 +349,77 @@ def svm_accuracy(
         F.sum("n").cast("long").alias("n"), (F.sum("correct") / F.sum("n")).alias("accuracy")
     )
 
+
+
+# ------------------------------------------------------- online least squares
+
+
+@dataclass
+class LMSSpec:
+    """Per-row least-mean-squares fit: w += lr * x (t - x.w), bias first."""
+
+    name: str
+    train_col: str
+    lr: float
+
+
+def lms_many(
+    sharded: DataFrame,
+    specs: Sequence[LMSSpec],
+    inputs: str,
+    target: str,
+    order_col: str,
+    epochs: int,
+    snapshots: Sequence[int] = (),
+) -> dict[str, dict[int, np.ndarray]]:
+    """Stochastic gradient descent for linear regression, row by row in ``order_col``.
+
+    Weights start at zero; a constant 1 is prepended to the inputs. Returns,
+    per spec, the weights after each epoch count in ``snapshots`` (and the
+    last). One shard runs every epoch in one task; several shards average
+    their weights after every epoch.
+    """
+    cols = sorted({inputs, target, order_col, "_shard", *[s.train_col for s in specs]})
+    data = sharded.select(*cols)
+    width = len(data.select(inputs).first()[0]) + 1
+    marks = sorted({*snapshots, epochs})
+    weights = {s.name: np.zeros(width) for s in specs}
+    saved: dict[str, dict[int, np.ndarray]] = {s.name: {} for s in specs}
+    single = sharded.select("_shard").distinct().count() <= 1
+    done = 0
+    while done < epochs:
+        run = epochs - done if single else 1
+        current = dict(weights)
+
+        def epoch(batches, current=current, run=run, start=done):
+            frames = [b for b in batches]
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
+            for _, g in pdf.groupby("_shard"):
+                g = g.sort_values(order_col, kind="stable")
+                x_all = np.hstack([np.ones((len(g), 1)), _matrix(g[inputs])])
+                t_all = g[target].to_numpy(dtype="float64")
+                for s in specs:
+                    m = g[s.train_col].to_numpy(dtype=bool)
+                    x, t = x_all[m], t_all[m]
+                    w = current[s.name].copy()
+                    snaps = []
+                    for e in range(run):
+                        for i in range(len(x)):
+                            w += s.lr * x[i] * (t[i] - x[i] @ w)
+                        if start + e + 1 in marks:
+                            snaps.append(np.concatenate([[start + e + 1], w]))
+                    v = np.concatenate([[1.0], *snaps]) if snaps else np.array([1.0])
+                    yield pd.DataFrame({"model": [s.name], "v": [np.concatenate([v[:1], w, v[1:]])]})
+
+        sums = sum_vectors_by_key(data.mapInPandas(epoch, "model string, v array<double>"), "model")
+        for s in specs:
+            v = sums[s.name]
+            k = v[0]
+            weights[s.name] = v[1 : 1 + width] / k
+            rest = v[1 + width :] / k
+            for j in range(0, len(rest), width + 1):
+                saved[s.name][int(round(rest[j]))] = rest[j + 1 : j + 1 + width]
+        done += run
+    return saved

@@ -179,3 +179,95 @@ SELECT board, action, q FROM (
   SELECT *, row_number() OVER (PARTITION BY board ORDER BY q DESC, action) AS rn FROM p)
 WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------- action values
+
+
+def _move_features():
+    """Board cells followed by a one-hot of the action: 18 inputs."""
+    onehot = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda i: F.when(i == F.col("action"), 1.0).otherwise(0.0))
+    return F.concat(F.transform("board", lambda c: c.cast("double")), onehot)
+
+
+def _targets_from(values: DataFrame, value_col: str, gamma: float) -> DataFrame:
+    """TD targets r + gamma * value of the same player's next move (0 after the last)."""
+    per_player = Window.partitionBy("episode", "player").orderBy("step")
+    final = F.max_by("reward", "step").over(Window.partitionBy("episode"))
+    has_next = F.lead("step").over(per_player).isNotNull()
+    sign = F.when(F.col("player") == "O", -1.0).otherwise(1.0)
+    r = F.when(has_next, F.lit(0.0)).otherwise(final) * sign
+    nxt = F.when(has_next, F.lead(value_col).over(per_player)).otherwise(F.lit(0.0))
+    return values.withColumn("target", r + F.lit(gamma) * nxt)
+
+
+def action_value_fit(
+    moves: DataFrame, hidden=(20,), gamma: float = 1.0, rounds: int = 3, epochs: int = 100, lr: float = 0.01
+) -> DataFrame:
+    """Fit one network per player valuing (board, action), refitted to TD targets each round.
+
+    Round 0 bootstraps from the logged values; each later round recomputes
+    the targets from the previous round's networks. Targets are a window per
+    (episode, player), at most five moves. Between rounds the scored moves
+    are checkpointed, so the plan does not grow with the number of rounds.
+    Returns (round, player, n, rmse) of each fit on its own targets.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from quarry.operators.networks import NetShape, NetSpec, fit_full_batch, forward
+    from quarry.session import cut_lineage
+
+    mv = cut_lineage(
+        unique_moves(moves).select(
+            "episode", "step", "player", "reward", "q", _move_features().alias("x")
+        )
+    )
+    shape = NetShape(1, 18, dense=list(hidden), outputs=1, act="tanh")
+    values = mv.withColumn("value", F.col("q"))
+    results = []
+    for rnd in range(rounds):
+        data = cut_lineage(
+            _targets_from(values, "value", gamma)
+            .filter(F.col("target").isNotNull())
+            .withColumn("t", F.array("target"))
+            .withColumn("isX", F.col("player") == "X")
+            .withColumn("isO", F.col("player") == "O")
+        )
+        specs = [NetSpec("X", shape, "isX", seed=rnd), NetSpec("O", shape, "isO", seed=rnd)]
+        fits = fit_full_batch(data, specs, "x", "t", epochs, lr)
+        params = {s.name: (s, fits[s.name].params) for s in specs}
+
+        def score(batches, params=params):
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                x = np.stack(pdf["x"].to_numpy()).astype("float64")
+                out = np.zeros(len(pdf))
+                for player, (spec, p) in params.items():
+                    m = (pdf["player"] == player).to_numpy()
+                    if m.any():
+                        out[m] = forward(spec.shape, p, x[m])[:, 0]
+                yield pdf.assign(value=out)
+
+        from pyspark.sql.types import DoubleType, StructField, StructType
+
+        out_schema = StructType([*mv.schema.fields, StructField("value", DoubleType())])
+        scored = mv.mapInPandas(score, out_schema)
+        err = data.select("episode", "step", "player", "target").join(
+            scored.select("episode", "step", "value"), ["episode", "step"]
+        )
+        summary = err.groupBy("player").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg((F.col("value") - F.col("target")) ** 2)).alias("rmse"),
+        )
+        results.append(summary.withColumn("round", F.lit(rnd)))
+        values = cut_lineage(scored)
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select("round", "player", "n", "rmse").orderBy("round", "player")
+
+
+def action_value_fit_job(spark, data_dir):
+    return action_value_fit(load_moves(spark, data_dir))
