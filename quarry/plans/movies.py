@@ -180,12 +180,14 @@ def movie_questions_run(
     """The whole movie job: seven questions from one read of each table.
 
     Ratings are read once and reduced to per-film statistics, which are
-    staged next to the films; every question then reads the stage. With
-    ``out_dir`` each answer is also written as ``key<TAB>value`` text in its
-    own folder. Returns all answers as (question, key, value) rows.
+    staged next to the films; every question then reads the stage. Each
+    answer is written as ``key<TAB>value`` text in its own folder under
+    ``out_dir`` (a fresh folder under the checkpoint root when not given).
+    Returns all answers as (question, key, value) rows.
     """
     from quarry.session import scratch_path
 
+    out_dir = out_dir or scratch_path(spark, "movie-answers")
     movies = load_movies(spark, data_dir)
     stats = rating_stats_per_movie(load_ratings(spark, data_dir))
     stage_path = scratch_path(spark, "movie-stage")
@@ -246,8 +248,7 @@ def movie_questions_run(
     }
     result = None
     for question, df in answers.items():
-        if out_dir:
-            sink_keyed_text(df, "key", ["value"], f"{out_dir.rstrip('/')}/{question}")
+        sink_keyed_text(df, "key", ["value"], f"{out_dir.rstrip('/')}/{question}")
         tagged = df.select(F.lit(question).alias("question"), "key", "value")
         result = tagged if result is None else result.unionByName(tagged)
     return result

@@ -453,9 +453,11 @@ def yearly_trends_job(spark, data_dir):
 def song_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole song job: stage the join once, then answer eight questions.
 
-    Answers are returned as (question, key, value) text rows and, with
-    ``out_dir``, written as ``key<TAB>value`` lines in one folder per question.
+    Answers are returned as (question, key, value) text rows and written as
+    ``key<TAB>value`` lines in one folder per question under ``out_dir``
+    (a fresh folder under the checkpoint root when not given).
     """
+    out_dir = out_dir or scratch_path(spark, "song-reports")
     songs = stage_songs(spark, data_dir)
     answers = {
         "top_artist_by_songs": top_artist_by_songs(songs).select(
@@ -482,8 +484,7 @@ def song_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     }
     result = None
     for question, df in answers.items():
-        if out_dir:
-            sink_keyed_text(df, "key", ["value"], f"{out_dir.rstrip('/')}/{question}")
+        sink_keyed_text(df, "key", ["value"], f"{out_dir.rstrip('/')}/{question}")
         tagged = df.select(F.lit(question).alias("question"), "key", "value")
         result = tagged if result is None else result.unionByName(tagged)
     return result
