@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import arrow_tasks
+
 Expand = Callable[[np.ndarray], np.ndarray]
 
 
@@ -62,7 +64,7 @@ def feature_sums(
             acc[p + 1] += pdf[target].to_numpy(dtype="float64").sum()
         yield pd.DataFrame({"v": [acc]})
 
-    partials = df.select(*cols, target).mapInPandas(part, "v array<double>")
+    partials = arrow_tasks(df.select(*cols, target)).mapInPandas(part, "v array<double>")
     tot = _sum_vectors(partials, p + 2)
     return int(round(tot[0])), tot[1 : p + 1], float(tot[p + 1])
 
@@ -115,7 +117,7 @@ def centered_gram(
             yy += float(y @ y)
         yield pd.DataFrame({"v": [np.concatenate([g.ravel(), b, [yy]])]})
 
-    partials = df.select(*cols, target).mapInPandas(part, "v array<double>")
+    partials = arrow_tasks(df.select(*cols, target)).mapInPandas(part, "v array<double>")
     tot = _sum_vectors(partials, p * p + p + 1)
     return CenteredGram(
         n, means, y_mean, tot[: p * p].reshape(p, p), tot[p * p : p * p + p], float(tot[-1])
@@ -189,7 +191,7 @@ def prediction_errors(
         rows = [(k[0], k[1], float(v[0]), float(v[1]), float(v[2])) for k, v in acc.items()]
         yield pd.DataFrame(rows, columns=["model", "grp", "n", "abs", "sq"])
 
-    partials = df.select(*cols, target, group).mapInPandas(
+    partials = arrow_tasks(df.select(*cols, target, group)).mapInPandas(
         part, "model string, grp string, n double, abs double, sq double"
     )
     return partials.groupBy("model", "grp").agg(

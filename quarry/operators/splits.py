@@ -38,22 +38,25 @@ def _keyed(df: DataFrame, id_col: str, seed: int) -> DataFrame:
     )
 
 
-def rank_keys(df: DataFrame, id_col: str, seed: int, ranks: list[int]) -> tuple[int, dict]:
+def rank_keys(df: DataFrame, id_col: str, seed: int, ranks) -> tuple[int, dict]:
     """(n, {rank: (hash, id)}): the shuffle key of the row at each 0-based rank.
 
+    ``ranks`` is a list, or a function of the row count n returning one.
     Bucket sizes are counted in parallel (at most 2^RANK_BUCKET_BITS rows
-    reach the driver); only the bucket holding a wanted rank is read, and a
-    uniform hash keeps every bucket near n / 2^RANK_BUCKET_BITS rows.
+    reach the driver, and they also give n); only the bucket holding a
+    wanted rank is read, and a uniform hash keeps every bucket near
+    n / 2^RANK_BUCKET_BITS rows.
     """
     keyed = _keyed(df, id_col, seed)
     counts = sorted(
         (r._b, r.n) for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()
     )
     n = sum(c for _, c in counts)
+    wanted = ranks(n) if callable(ranks) else ranks
     out: dict = {}
     cum = 0
     for b, c in counts:
-        inside = [r for r in ranks if cum <= r < cum + c]
+        inside = [r for r in wanted if cum <= r < cum + c]
         if inside:
             rows = sorted(
                 (r._h, r[id_col])
@@ -74,21 +77,27 @@ def before_key(id_col: str, seed: int, key) -> Column:
     return (hv < F.lit(h)) | ((hv == F.lit(h)) & (F.col(id_col) < F.lit(i)))
 
 
+def _test_count(n: int, test_size: float) -> int:
+    return math.ceil(n * test_size - 1e-12)
+
+
 def train_test_split(df: DataFrame, id_col: str, test_size: float = 0.3, seed: int = 0) -> DataFrame:
     """Add ``split``: exactly ceil(n * test_size) 'test' rows, the rest 'train'."""
-    n = df.count()
-    n_test = math.ceil(n * test_size - 1e-12)
-    _, keys = rank_keys(df, id_col, seed, [n_test])
+    n, keys = rank_keys(df, id_col, seed, lambda n: [_test_count(n, test_size)])
+    n_test = _test_count(n, test_size)
     test = F.lit(False) if n_test <= 0 else before_key(id_col, seed, keys.get(n_test))
     return df.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def train_val_test_split(df: DataFrame, id_col: str, seed: int = 0, holdout: float = 0.3) -> DataFrame:
     """Add ``split``: ceil(0.3 n) held out, of which ceil(half) 'test' and the rest 'val'."""
-    n = df.count()
-    h = math.ceil(n * holdout - 1e-12)
-    n_test = math.ceil(0.5 * h)
-    _, keys = rank_keys(df, id_col, seed, [n_test, h])
+
+    def cuts(n):
+        h = _test_count(n, holdout)
+        return [math.ceil(0.5 * h), h]
+
+    n, keys = rank_keys(df, id_col, seed, cuts)
+    n_test, h = cuts(n)
     test = F.lit(False) if n_test <= 0 else before_key(id_col, seed, keys.get(n_test))
     held = F.lit(False) if h <= 0 else before_key(id_col, seed, keys.get(h))
     split = F.when(test, "test").when(held, "val").otherwise("train")
@@ -102,14 +111,16 @@ def fold_size(n: int, k: int) -> int:
 
 def kfold_assign(df: DataFrame, id_col: str, k: int = 5, seed: int = 0) -> DataFrame:
     """Add ``fold``: folds 0..k-2 hold round(n/k) shuffled rows, fold k-1 the rest."""
-    n = df.count()
-    size = fold_size(n, k)
-    if size == 0:
+
+    def cuts(n):
+        size = fold_size(n, k)
+        return [j * size for j in range(1, k)] if size > 0 else []
+
+    n, keys = rank_keys(df, id_col, seed, cuts)
+    if fold_size(n, k) == 0:
         return df.withColumn("fold", F.lit(k - 1).cast("int"))
-    cuts = [j * size for j in range(1, k)]
-    _, keys = rank_keys(df, id_col, seed, cuts)
     fold = F.lit(0)
-    for c in cuts:
+    for c in cuts(n):
         fold = fold + F.when(before_key(id_col, seed, keys.get(c)), 0).otherwise(1)
     return df.withColumn("fold", fold.cast("int"))
 

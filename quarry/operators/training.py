@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import arrow_tasks, cut_lineage
 
 # Rows per shard for order-dependent online learners. One shard reproduces
 # the sequential algorithm exactly; more shards mix weights every epoch.
@@ -149,7 +149,7 @@ def perceptron_many(
                             break
                     yield pd.DataFrame({"model": [name], "v": [np.concatenate([[1.0, updates], w])]})
 
-        partials = data.mapInPandas(epoch, "model string, v array<double>")
+        partials = arrow_tasks(data).mapInPandas(epoch, "model string, v array<double>")
         sums = sum_vectors_by_key(partials, "model")
         for name, v in sums.items():
             shards, updates = v[0], v[1]
@@ -287,7 +287,7 @@ def svm_many(
             for name, v in acc.items():
                 yield pd.DataFrame({"model": [name], "v": [v]})
 
-        sums = sum_vectors_by_key(data.mapInPandas(stats, "model string, v array<double>"), "model")
+        sums = sum_vectors_by_key(arrow_tasks(data).mapInPandas(stats, "model string, v array<double>"), "model")
         for name in list(active):
             d = dims[name]
             v = sums.get(name, np.zeros(1 + d + d * d))
@@ -344,7 +344,7 @@ def svm_accuracy(
             columns=["model", "grp", "n", "correct"],
         )
 
-    parts = df.select(*cols).mapInPandas(score, "model string, grp string, n double, correct double")
+    parts = arrow_tasks(df.select(*cols)).mapInPandas(score, "model string, grp string, n double, correct double")
     return parts.groupBy("model", "grp").agg(
         F.sum("n").cast("long").alias("n"), (F.sum("correct") / F.sum("n")).alias("accuracy")
     )
@@ -413,7 +413,7 @@ def lms_many(
                     v = np.concatenate([[1.0], *snaps]) if snaps else np.array([1.0])
                     yield pd.DataFrame({"model": [s.name], "v": [np.concatenate([v[:1], w, v[1:]])]})
 
-        sums = sum_vectors_by_key(data.mapInPandas(epoch, "model string, v array<double>"), "model")
+        sums = sum_vectors_by_key(arrow_tasks(data).mapInPandas(epoch, "model string, v array<double>"), "model")
         for s in specs:
             v = sums[s.name]
             k = v[0]

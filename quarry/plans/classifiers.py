@@ -95,18 +95,35 @@ def _split_frame(acc: DataFrame, model: str) -> DataFrame:
     )
 
 
-def kernel_width(df: DataFrame, train_col: str | None = None, features: str = "features") -> float:
-    """gamma = 1 / (d * var), var over every training feature value (population)."""
-    rows = df if train_col is None else df.filter(F.col(train_col))
+def kernel_widths(df: DataFrame, train_cols: Sequence[str | None], features: str = "features") -> list[float]:
+    """gamma = 1 / (d * var) per training set, var over all its feature values (population).
+
+    Every training set is summarised in the same aggregate pass.
+    """
     total = F.aggregate(features, F.lit(0.0), lambda a, x: a + x)
     squares = F.aggregate(features, F.lit(0.0), lambda a, x: a + x * x)
-    r = rows.agg(
-        F.sum(total).alias("s"), F.sum(squares).alias("q"),
-        F.sum(F.size(features)).alias("n"), F.max(F.size(features)).alias("d"),
-    ).first()
-    mean = r.s / r.n
-    var = r.q / r.n - mean * mean
-    return 1.0 / (r.d * var) if var > 0 else 1.0
+    aggs = []
+    for i, col in enumerate(train_cols):
+        keep = F.lit(True) if col is None else F.col(col)
+        aggs += [
+            F.sum(F.when(keep, total)).alias(f"s{i}"),
+            F.sum(F.when(keep, squares)).alias(f"q{i}"),
+            F.sum(F.when(keep, F.size(features))).alias(f"n{i}"),
+            F.max(F.when(keep, F.size(features))).alias(f"d{i}"),
+        ]
+    r = df.agg(*aggs).first()
+    out = []
+    for i in range(len(train_cols)):
+        n = r[f"n{i}"] or 0
+        mean = (r[f"s{i}"] or 0.0) / max(n, 1)
+        var = (r[f"q{i}"] or 0.0) / max(n, 1) - mean * mean
+        out.append(1.0 / (r[f"d{i}"] * var) if n and var > 0 else 1.0)
+    return out
+
+
+def kernel_width(df: DataFrame, train_col: str | None = None, features: str = "features") -> float:
+    """gamma = 1 / (d * var), var over every training feature value (population)."""
+    return kernel_widths(df, [train_col], features)[0]
 
 
 def with_holdout(df: DataFrame, seed: int, test_size: float = 0.3, suffix: str = "") -> DataFrame:
@@ -190,7 +207,8 @@ def repeated_holdout(std: DataFrame, seeds: Sequence[int] = range(10)) -> DataFr
     sharded = shard_rows(data, "mol_id")
     pw = perceptron_many(sharded, [PerceptronSpec(f"p{s}", f"tr{s}", f"ord{s}") for s in seeds])
     p_acc = linear_accuracy(data, {f"p{s}": (pw[f"p{s}"], 0.0, None, None, f"split{s}") for s in seeds})
-    specs = [rbf_spec(data, f"r{s}", f"tr{s}", 1.0, kernel_width(data, f"tr{s}"), seed=s) for s in seeds]
+    widths = kernel_widths(data, [f"tr{s}" for s in seeds])
+    specs = [rbf_spec(data, f"r{s}", f"tr{s}", 1.0, g, seed=s) for s, g in zip(seeds, widths)]
     r_acc = svm_accuracy(data, svm_many(data, specs), {f"r{s}": f"split{s}" for s in seeds})
     tests = p_acc.unionByName(r_acc).filter(F.col("grp") == "test").withColumn(
         "estimator", F.when(F.col("model").startswith("p"), "perceptron").otherwise("rbf_svm")
@@ -359,8 +377,9 @@ def cross_val_score(std: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     for f in range(k):
         data = data.withColumn(f"out{f}", F.col("fold") != f)
     data = cut_lineage(data)
+    widths = kernel_widths(data, [f"out{f}" for f in range(k)])
     for f in range(k):
-        specs.append(rbf_spec(data, str(f), f"out{f}", 1.0, kernel_width(data, f"out{f}")))
+        specs.append(rbf_spec(data, str(f), f"out{f}", 1.0, widths[f]))
     acc = svm_accuracy(data, svm_many(data, specs), {str(f): "fold" for f in range(k)})
     per_fold = acc.filter(F.col("model") == F.col("grp")).select(
         F.col("model").cast("int").alias("fold"), "accuracy"

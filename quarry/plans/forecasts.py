@@ -20,7 +20,7 @@ from quarry.operators.networks import NetShape, NetSpec, fit_full_batch, forward
 from quarry.operators.splits import kfold_assign
 from quarry.operators.training import LMSSpec, lms_many, shard_rows
 from quarry.plans import weather as wx
-from quarry.session import cut_lineage, scratch_path
+from quarry.session import arrow_tasks, cut_lineage, scratch_path
 
 MISSING_LIMIT = 0.10
 SGD_RATES = [0.001, 0.01, 0.1]
@@ -192,7 +192,7 @@ def regression_errors(df: DataFrame, models: dict[str, tuple[NetSpec, np.ndarray
                     a[1] += float((e[m] ** 2).sum())
         yield pd.DataFrame([(k[0], k[1], v[0], v[1]) for k, v in acc.items()], columns=["model", "grp", "n", "sse"])
 
-    parts = df.select(*cols).mapInPandas(score, "model string, grp string, n double, sse double")
+    parts = arrow_tasks(df.select(*cols)).mapInPandas(score, "model string, grp string, n double, sse double")
     return parts.groupBy("model", "grp").agg(
         F.sum("n").cast("long").alias("n"), F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse")
     )
@@ -267,7 +267,7 @@ def network_score(days: DataFrame, model_path: str | None = None) -> DataFrame:
                 "prediction": pred, "hidden": list(hidden),
             })
 
-    return design.select("station_id", "obs_date", "x").mapInPandas(
+    return arrow_tasks(design.select("station_id", "obs_date", "x")).mapInPandas(
         score, "station_id string, obs_date date, prediction double, hidden array<double>"
     )
 

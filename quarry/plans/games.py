@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.ranking import rank_within
+from quarry.session import arrow_tasks
 from quarry.sources.tables import read_table
 
 LAST_STEP = 8
@@ -253,7 +254,7 @@ def action_value_fit(
         from pyspark.sql.types import DoubleType, StructField, StructType
 
         out_schema = StructType([*mv.schema.fields, StructField("value", DoubleType())])
-        scored = mv.mapInPandas(score, out_schema)
+        scored = arrow_tasks(mv).mapInPandas(score, out_schema)
         err = data.select("episode", "step", "player", "target").join(
             scored.select("episode", "step", "value"), ["episode", "step"]
         )

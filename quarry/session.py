@@ -80,3 +80,42 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Arrow-batch tasks (``mapInPandas``, ``applyInPandas``) refer to this
+    package's functions by module, so executors must import it. The package
+    source is zipped once on the driver and added with ``addPyFile``, which
+    copies it to every executor, like ``--py-files`` at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    import quarry
+
+    package_dir = os.path.dirname(os.path.abspath(quarry.__file__))
+    parent = os.path.dirname(package_dir)
+    path = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
+def arrow_tasks(df):
+    """Return ``df`` after making sure executors can import this package."""
+    ship_package(df.sparkSession)
+    return df

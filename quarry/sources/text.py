@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import arrow_tasks
+
 
 def sink_keyed_text(
     df: DataFrame,
@@ -193,4 +195,4 @@ def scan_tensor_shards(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npz").load(path)
-    return files.select("path", "content").mapInPandas(decode, schema)
+    return arrow_tasks(files.select("path", "content")).mapInPandas(decode, schema)
