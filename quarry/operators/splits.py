@@ -25,9 +25,10 @@ HASH_HEX_DIGITS = 12
 RANK_BUCKET_BITS = 16
 
 
-def shuffle_key(seed: int, id_col: str) -> Column:
-    """48-bit seeded hash of the id, uniform over [0, 2^48)."""
-    text = F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string"))
+def shuffle_key(seed, id_col: str) -> Column:
+    """48-bit seeded hash of the id, uniform over [0, 2^48); ``seed`` is an int or a column."""
+    prefix = F.lit(f"{seed}:") if isinstance(seed, int) else F.concat(seed.cast("string"), F.lit(":"))
+    text = F.concat(prefix, F.col(id_col).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, HASH_HEX_DIGITS), 16, 10).cast("long")
 
 
@@ -68,6 +69,60 @@ def rank_keys(df: DataFrame, id_col: str, seed: int, ranks) -> tuple[int, dict]:
     return n, out
 
 
+def rank_keys_many(df: DataFrame, id_col: str, seeds, ranks) -> dict[int, tuple[int, dict]]:
+    """``rank_keys`` for several seeds with one counting job and one bucket read.
+
+    Returns seed -> (n, {rank: (hash, id)}).
+    """
+    shift = HASH_HEX_DIGITS * 4 - RANK_BUCKET_BITS
+    keyed = (
+        df.select(id_col)
+        .withColumn("_s", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
+        .withColumn("_h", shuffle_key(F.col("_s"), id_col))
+        .withColumn("_b", F.shiftright("_h", shift))
+    )
+    counts: dict[int, list] = {int(s): [] for s in seeds}
+    for r in keyed.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r._s].append((r._b, r.n))
+    wanted_buckets, plan = [], {}
+    for s, cs in counts.items():
+        cs.sort()
+        n = sum(c for _, c in cs)
+        wanted = ranks(n) if callable(ranks) else ranks
+        cum, where = 0, {}
+        for b, c in cs:
+            inside = [r for r in wanted if cum <= r < cum + c]
+            if inside:
+                where[b] = (cum, inside)
+                wanted_buckets.append((s, b))
+            cum += c
+        plan[s] = (n, where)
+    rows: dict[tuple[int, int], list] = {}
+    if wanted_buckets:
+        cond = None
+        for s, b in wanted_buckets:
+            c = (F.col("_s") == s) & (F.col("_b") == b)
+            cond = c if cond is None else cond | c
+        for r in keyed.filter(cond).select("_s", "_b", "_h", id_col).collect():
+            rows.setdefault((r._s, r._b), []).append((r._h, r[id_col]))
+    out = {}
+    for s, (n, where) in plan.items():
+        keys = {}
+        for b, (cum, inside) in where.items():
+            ordered = sorted(rows[(s, b)])
+            for r in inside:
+                keys[r] = ordered[r - cum]
+        out[s] = (n, keys)
+    return out
+
+
+def split_from_keys(id_col: str, seed: int, n: int, keys: dict, test_size: float) -> Column:
+    """'test' for the first ceil(n * test_size) rows of the seeded order, else 'train'."""
+    n_test = _test_count(n, test_size)
+    test = F.lit(False) if n_test <= 0 else before_key(id_col, seed, keys.get(n_test))
+    return F.when(test, "test").otherwise("train")
+
+
 def before_key(id_col: str, seed: int, key) -> Column:
     """True for rows that come before ``key`` in the seeded shuffle order."""
     if key is None:

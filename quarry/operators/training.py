@@ -137,16 +137,7 @@ def perceptron_many(
                         x = (x - spec.center) / spec.scale
                     y = y_all[mask]
                     order = np.argsort(g[spec.order_col].to_numpy()[mask], kind="stable")
-                    w = w0.copy()
-                    updates = 0
-                    for _ in range(passes):
-                        updates = 0
-                        for i in order:
-                            if y[i] * float(x[i] @ w) <= 0:
-                                w += lr * y[i] * x[i]
-                                updates += 1
-                        if updates == 0:
-                            break
+                    w, updates = _perceptron_passes(x[order], y[order], w0.copy(), lr, passes)
                     yield pd.DataFrame({"model": [name], "v": [np.concatenate([[1.0, updates], w])]})
 
         partials = arrow_tasks(data).mapInPandas(epoch, "model string, v array<double>")
@@ -160,6 +151,33 @@ def perceptron_many(
     return weights
 
 
+def _perceptron_passes(x: np.ndarray, y: np.ndarray, w: np.ndarray, lr: float, passes: int, block: int = 32):
+    """Sequential perceptron passes over ordered rows; returns weights and last-pass updates.
+
+    Margins are checked a block at a time; the first mistaken row of a block
+    is updated and checking resumes right after it, which is exactly the
+    row-by-row algorithm.
+    """
+    n = len(x)
+    updates = 0
+    for _ in range(passes):
+        updates = 0
+        i = 0
+        while i < n:
+            j = min(i + block, n)
+            bad = np.flatnonzero(y[i:j] * (x[i:j] @ w) <= 0)
+            if len(bad) == 0:
+                i = j
+                continue
+            k = i + int(bad[0])
+            w += lr * y[k] * x[k]
+            updates += 1
+            i = k + 1
+        if updates == 0:
+            break
+    return w, updates
+
+
 # ------------------------------------------------------ kernel-approximated SVM
 
 

@@ -24,9 +24,10 @@ from quarry.operators.splits import (
     before_key,
     kfold_assign,
     rank_keys,
+    rank_keys_many,
     shuffle_key,
+    split_from_keys,
     train_test_split,
-    train_val_test_split,
 )
 from quarry.operators.training import (
     PerceptronSpec,
@@ -195,10 +196,14 @@ def rbf_svm_fit(std: DataFrame, c: float = 1.0, seed: int = SEED) -> DataFrame:
 
 
 def _multi_holdout(df: DataFrame, seeds: Sequence[int], test_size: float) -> DataFrame:
-    out = df
+    """One exact split per seed, as split{seed}, tr{seed} and ord{seed} columns."""
+    keys = rank_keys_many(df, "mol_id", seeds, lambda n: [math.ceil(n * test_size - 1e-12)])
+    cols = []
     for s in seeds:
-        out = with_holdout(out, s, test_size, suffix=str(s))
-    return cut_lineage(out)
+        n, k = keys[s]
+        split = split_from_keys("mol_id", s, n, k, test_size)
+        cols += [split.alias(f"split{s}"), (split == "train").alias(f"tr{s}"), shuffle_key(s, "mol_id").alias(f"ord{s}")]
+    return cut_lineage(df.select("*", *cols))
 
 
 def repeated_holdout(std: DataFrame, seeds: Sequence[int] = range(10)) -> DataFrame:
@@ -274,11 +279,19 @@ def validation_search(std: DataFrame, repeats: Sequence[int] = range(10), ks=NEI
     One exact search per repeat finds the largest k neighbours among that
     repeat's training rows; every smaller k reuses its leading neighbours.
     """
+    def cuts(n):
+        h = math.ceil(0.3 * n - 1e-12)
+        return [math.ceil(0.5 * h), h]
+
+    keys = rank_keys_many(std, "mol_id", repeats, cuts)
     frames = []
     for r in repeats:
-        frames.append(
-            train_val_test_split(std, "mol_id", seed=r).withColumn("repeat", F.lit(r))
-        )
+        n, k = keys[r]
+        n_test, h = cuts(n)
+        test = F.lit(False) if n_test <= 0 else before_key("mol_id", r, k.get(n_test))
+        held = F.lit(False) if h <= 0 else before_key("mol_id", r, k.get(h))
+        split = F.when(test, "test").when(held, "val").otherwise("train")
+        frames.append(std.withColumn("split", split).withColumn("repeat", F.lit(r)))
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)

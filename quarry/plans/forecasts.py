@@ -8,15 +8,13 @@ rows; the fits are the distributed trainers of ``operators.training`` and
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import dot
-from quarry.operators.networks import NetShape, NetSpec, fit_full_batch, forward, hidden_activations
+from quarry.operators.networks import NetShape, NetSpec, fit_full_batch, hidden_activations
 from quarry.operators.splits import kfold_assign
 from quarry.operators.training import LMSSpec, lms_many, shard_rows
 from quarry.plans import weather as wx

@@ -214,7 +214,6 @@ def action_value_fit(
     Returns (round, player, n, rmse) of each fit on its own targets.
     """
     import numpy as np
-    import pandas as pd
 
     from quarry.operators.networks import NetShape, NetSpec, fit_full_batch, forward
     from quarry.session import cut_lineage
