@@ -57,3 +57,27 @@ def test_conv2d_gradient_matches_finite_differences():
 def test_impossible_patch_is_rejected():
     with pytest.raises(ValueError):
         NetShape(1, 4, conv=[ConvLayer(2, (1, 5), (1, 1))]).layer_shapes()
+
+
+def test_pulse_network_separates_noisy_sines(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.networks import NetSpec, fit_minibatch, score_classes
+    from quarry.operators.splits import shuffle_key, train_test_split
+    from quarry.plans.signals import cnn1d_shape
+
+    rng = np.random.default_rng(7)
+    i = np.arange(100)
+    rows = []
+    for k in range(1000):
+        cls = k % 2
+        wave = np.sin(i / (2 if cls == 0 else 3)) + rng.normal(size=100)
+        rows.append((k, cls, wave.tolist()))
+    df = spark.createDataFrame(rows, "wave_id long, class_id int, x array<double>")
+    data = train_test_split(df, "wave_id", 0.2, seed=1)
+    data = data.withColumn("tr", F.col("split") == "train").withColumn("ord", shuffle_key(1, "wave_id"))
+    spec = NetSpec("sines", cnn1d_shape(), "tr", seed=0)
+    fit = fit_minibatch(data, [spec], "x", "class_id", "ord", 20, 10, 0.01, "wave_id")["sines"]
+    assert fit.losses[-1] < fit.losses[0]
+    acc = {r.grp: r.accuracy for r in score_classes(data, {"sines": (spec, fit.params)}, "x", "class_id", "split").collect()}
+    assert acc["test"] >= 0.95
