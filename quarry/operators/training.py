@@ -394,50 +394,49 @@ def lms_many(
 
     Weights start at zero; a constant 1 is prepended to the inputs. Returns,
     per spec, the weights after each epoch count in ``snapshots`` (and the
-    last). One shard runs every epoch in one task; several shards average
-    their weights after every epoch.
+    last).
+
+    One pass over a shard's rows in a fixed order is an affine map of the
+    weights, ``w -> A w + b``, whatever ``w`` is: each row applies
+    ``w -> (I - lr x x^T) w + lr t x``. Each shard composes its map once, in
+    one Spark job; averaging the shards' weights after every epoch (as
+    parameter mixing does) averages the maps, so every epoch is then the
+    small mean map applied on the driver. With one shard this is exactly
+    the sequential algorithm.
     """
     cols = sorted({inputs, target, order_col, "_shard", *[s.train_col for s in specs]})
     data = sharded.select(*cols)
     width = len(data.select(inputs).first()[0]) + 1
-    marks = sorted({*snapshots, epochs})
-    weights = {s.name: np.zeros(width) for s in specs}
-    saved: dict[str, dict[int, np.ndarray]] = {s.name: {} for s in specs}
-    single = sharded.select("_shard").distinct().count() <= 1
-    done = 0
-    while done < epochs:
-        run = epochs - done if single else 1
-        current = dict(weights)
 
-        def epoch(batches, current=current, run=run, start=done):
-            frames = [b for b in batches]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            for _, g in pdf.groupby("_shard"):
-                g = g.sort_values(order_col, kind="stable")
-                x_all = np.hstack([np.ones((len(g), 1)), _matrix(g[inputs])])
-                t_all = g[target].to_numpy(dtype="float64")
-                for s in specs:
-                    m = g[s.train_col].to_numpy(dtype=bool)
-                    x, t = x_all[m], t_all[m]
-                    w = current[s.name].copy()
-                    snaps = []
-                    for e in range(run):
-                        for i in range(len(x)):
-                            w += s.lr * x[i] * (t[i] - x[i] @ w)
-                        if start + e + 1 in marks:
-                            snaps.append(np.concatenate([[start + e + 1], w]))
-                    v = np.concatenate([[1.0], *snaps]) if snaps else np.array([1.0])
-                    yield pd.DataFrame({"model": [s.name], "v": [np.concatenate([v[:1], w, v[1:]])]})
-
-        sums = sum_vectors_by_key(arrow_tasks(data).mapInPandas(epoch, "model string, v array<double>"), "model")
-        for s in specs:
-            v = sums[s.name]
-            k = v[0]
-            weights[s.name] = v[1 : 1 + width] / k
-            rest = v[1 + width :] / k
-            for j in range(0, len(rest), width + 1):
-                saved[s.name][int(round(rest[j]))] = rest[j + 1 : j + 1 + width]
-        done += run
+    def epoch_maps(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for _, g in pdf.groupby("_shard"):
+            g = g.sort_values(order_col, kind="stable")
+            x_all = np.hstack([np.ones((len(g), 1)), _matrix(g[inputs])])
+            t_all = g[target].to_numpy(dtype="float64")
+            for s in specs:
+                m = g[s.train_col].to_numpy(dtype=bool)
+                a, b = np.eye(width), np.zeros(width)
+                for x, t in zip(x_all[m], t_all[m]):
+                    a -= s.lr * np.outer(x, x @ a)
+                    b += s.lr * x * (t - x @ b)
+                yield pd.DataFrame({"model": [s.name], "v": [np.concatenate([[1.0], a.ravel(), b])]})
+
+    sums = sum_vectors_by_key(arrow_tasks(data).mapInPandas(epoch_maps, "model string, v array<double>"), "model")
+    marks = sorted({*snapshots, epochs})
+    saved: dict[str, dict[int, np.ndarray]] = {}
+    for s in specs:
+        v = sums[s.name]
+        k = v[0]
+        a = v[1 : 1 + width * width].reshape(width, width) / k
+        b = v[1 + width * width :] / k
+        w = np.zeros(width)
+        saved[s.name] = {}
+        for e in range(1, epochs + 1):
+            w = a @ w + b
+            if e in marks:
+                saved[s.name][e] = w.copy()
     return saved

@@ -38,3 +38,29 @@ def test_online_linear_fit_matches_known_weights_and_predictions(spark):
     assert np.allclose(pred, want, rtol=0.01, atol=1e-4)
     rmse = np.sqrt(((pred - np.array(t)) ** 2).mean())
     assert rmse == pytest.approx(0.0176, rel=0.01)
+
+
+@pytest.mark.parametrize("rows_per_shard", [1000, 15])
+def test_epoch_maps_equal_row_by_row_updates(spark, rows_per_shard):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40, 3))
+    t = x @ np.array([0.5, -1.0, 2.0]) + 0.1 * rng.normal(size=40)
+    df = spark.createDataFrame(
+        [(i, x[i].tolist(), float(t[i]), True) for i in range(40)],
+        "row_id long, xs array<double>, ts double, tr boolean",
+    )
+    sharded = shard_rows(df, "row_id", rows_per_shard=rows_per_shard)
+    got = lms_many(sharded, [LMSSpec("m", "tr", 0.05)], "xs", "ts", "row_id", 5, snapshots=[2])["m"]
+    shards = {r.row_id: r._shard for r in sharded.select("row_id", "_shard").collect()}
+    w = np.zeros(4)
+    for epoch in range(1, 6):
+        mixed = []
+        for s in sorted(set(shards.values())):
+            v = w.copy()
+            for i in sorted(i for i in shards if shards[i] == s):
+                xi = np.concatenate([[1.0], x[i]])
+                v += 0.05 * xi * (t[i] - xi @ v)
+            mixed.append(v)
+        w = np.mean(mixed, axis=0)
+        if epoch in (2, 5):
+            assert np.allclose(got[epoch], w, rtol=1e-9, atol=1e-12)
