@@ -63,15 +63,46 @@ def array_width(df: DataFrame, col: str) -> int:
     return df.agg(F.max(F.size(col)).alias("w")).first().w or 0
 
 
+def _array_shape(df: DataFrame, col: str):
+    """(largest length, smallest length, whether any element is NULL or NaN), in one pass."""
+    r = df.agg(
+        F.max(F.size(col)).alias("hi"),
+        F.min(F.size(col)).alias("lo"),
+        F.max(F.exists(col, lambda x: x.isNull() | F.isnan(x)).cast("int")).alias("gaps"),
+    ).first()
+    return r.hi or 0, r.lo or 0, bool(r.gaps)
+
+
 def array_moments(df: DataFrame, col: str, ddof: int = 0, width: int | None = None) -> DataFrame:
     """(pos, mean, std) of each array position in one aggregate pass.
 
     std = sqrt(sum of squared deviations / (n - ddof)); NULL when n <= ddof.
+    Dense arrays (one length, no NULL or NaN) go through MLlib's vector
+    summarizer, one typed aggregate; others through one aggregate of
+    per-position expressions that skip missing elements.
     """
-    width = array_width(df, col) if width is None else width
+    spark = df.sparkSession
+    hi, lo, gaps = _array_shape(df, col)
+    if width is None:
+        width = hi
+    if hi == lo == width and width > 0 and not gaps:
+        from pyspark.ml.functions import array_to_vector
+        from pyspark.ml.stat import Summarizer
+
+        s = df.select(
+            Summarizer.metrics("mean", "variance", "count").summary(array_to_vector(col)).alias("s")
+        ).first().s
+        n = int(s["count"])
+        rows = []
+        for i in range(width):
+            var_pop = float(s["variance"][i]) * (n - 1) / n if n > 1 else 0.0
+            std = (var_pop * n / (n - ddof)) ** 0.5 if n > ddof else None
+            rows.append((i, float(s["mean"][i]), std))
+        return spark.createDataFrame(rows, "pos int, mean double, std double")
     aggs = []
     for i in range(width):
         v = F.get(F.col(col), i)
+        v = F.when(~F.isnan(v), v)
         aggs += [F.avg(v).alias(f"m{i}"), F.var_pop(v).alias(f"v{i}"), F.count(v).alias(f"n{i}")]
     row = df.agg(*aggs)
     items = []
