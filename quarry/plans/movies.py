@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import extract_year, list_length, split_list
 from quarry.sources.tables import read_table
-from quarry.sources.text import sink_keyed_text
+from quarry.sources.text import scan_keyed_text, sink_keyed_text
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def movie_questions_run(
     staged next to the films; every question then reads the stage. Each
     answer is written as ``key<TAB>value`` text in its own folder under
     ``out_dir`` (a fresh folder under the checkpoint root when not given).
-    Returns all answers as (question, key, value) rows.
+    Returns all answers as (question, key, value) text rows, read from the folders.
     """
     from quarry.session import scratch_path
 
@@ -248,8 +248,10 @@ def movie_questions_run(
     }
     result = None
     for question, df in answers.items():
-        sink_keyed_text(df, "key", ["value"], f"{out_dir.rstrip('/')}/{question}")
-        tagged = df.select(F.lit(question).alias("question"), "key", "value")
+        folder = f"{out_dir.rstrip('/')}/{question}"
+        sink_keyed_text(df, "key", ["value"], folder)
+        # The written folder is the answer: read it back instead of recomputing.
+        tagged = scan_keyed_text(spark, folder).select(F.lit(question).alias("question"), "key", "value")
         result = tagged if result is None else result.unionByName(tagged)
     return result
 

@@ -24,7 +24,7 @@ from quarry.functions.columns import (
 from quarry.operators.ranking import values_at_ranks
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import read_table
-from quarry.sources.text import sink_keyed_text
+from quarry.sources.text import scan_keyed_text, sink_keyed_text
 
 ANALYSIS_WIDTH = 32
 METADATA_WIDTH = 14
@@ -484,8 +484,10 @@ def song_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     }
     result = None
     for question, df in answers.items():
-        sink_keyed_text(df, "key", ["value"], f"{out_dir.rstrip('/')}/{question}")
-        tagged = df.select(F.lit(question).alias("question"), "key", "value")
+        folder = f"{out_dir.rstrip('/')}/{question}"
+        sink_keyed_text(df, "key", ["value"], folder)
+        # The written folder is the answer: read it back instead of recomputing.
+        tagged = scan_keyed_text(spark, folder).select(F.lit(question).alias("question"), "key", "value")
         result = tagged if result is None else result.unionByName(tagged)
     return result
 

@@ -41,6 +41,12 @@ def sink_keyed_text(
     df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
+def scan_keyed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``key<TAB>value`` lines written by ``sink_keyed_text`` as (key, value)."""
+    parts = F.split(F.col("value"), "\t", 2)
+    return spark.read.text(path).select(parts.getItem(0).alias("key"), parts.getItem(1).alias("value"))
+
+
 def sink_stage(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` once as Parquet and return a reader of the stored copy.
 
