@@ -346,10 +346,27 @@ def artist_term_extremes(songs: DataFrame) -> DataFrame:
         .dropDuplicates(["artist_name", "term"])
     )
     counts = pairs.groupBy("artist_name").agg(F.count(F.lit(1)).cast("int").alias("n_terms"))
-    best = counts.orderBy(F.desc("n_terms"), "artist_name").limit(1).filter(F.col("n_terms") > 1)
-    worst = counts.orderBy("n_terms", F.desc("artist_name")).limit(1)
-    return best.select(F.lit("unique").alias("kind"), "artist_name", "n_terms").unionByName(
-        worst.select(F.lit("generic").alias("kind"), "artist_name", "n_terms")
+    # Both extremes in one aggregate: order artists by (-n_terms, name);
+    # the first is the 'unique' winner, the last the 'generic' one.
+    order = F.struct((-F.col("n_terms")).alias("neg_n"), F.col("artist_name").alias("name"))
+    ext = counts.agg(
+        F.min_by("artist_name", order).alias("u_name"),
+        F.max("n_terms").alias("u_n"),
+        F.max_by("artist_name", order).alias("g_name"),
+        F.min("n_terms").alias("g_n"),
+    )
+    rows = ext.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("unique").alias("kind"), F.col("u_name").alias("artist_name"),
+                         F.col("u_n").alias("n_terms"), (F.col("u_n") > 1).alias("ok")),
+                F.struct(F.lit("generic").alias("kind"), F.col("g_name").alias("artist_name"),
+                         F.col("g_n").alias("n_terms"), F.col("g_n").isNotNull().alias("ok")),
+            )
+        ).alias("r")
+    )
+    return rows.filter(F.coalesce(F.col("r.ok"), F.lit(False))).select(
+        "r.kind", "r.artist_name", "r.n_terms"
     )
 
 
