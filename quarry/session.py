@@ -41,17 +41,27 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Raises if the session names none: staging to an unshared local folder
     would lose data when an executor goes away.
     """
+    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "before running jobs that stage tables"
@@ -62,8 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -93,8 +103,9 @@ def ship_package(spark: SparkSession) -> None:
     source is zipped once on the driver and added with ``addPyFile``, which
     copies it to every executor, like ``--py-files`` at submit time.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    sc = _context(spark)
+    key = sc.applicationId if sc is not None else str(id(spark))
+    if key in _SHIPPED:
         return
     import os
     import tempfile
@@ -111,8 +122,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(path)
-    _SHIPPED.add(sc.applicationId)
+    if sc is not None:
+        sc.addPyFile(path)
+    else:
+        spark.addArtifacts(path, pyfile=True)
+    _SHIPPED.add(key)
 
 
 def arrow_tasks(df):
