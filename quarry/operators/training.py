@@ -28,6 +28,8 @@ ROWS_PER_SHARD = 200_000
 SUM_CHUNK = 4096
 # Rows per task for second-order fits, whose per-task output is d x d per model.
 ROWS_PER_TASK = 500_000
+# Above this many rows, Newton fits estimate the Hessian from a row sample.
+HESSIAN_ROWS = 200_000
 
 
 def sum_vectors_by_key(partials: DataFrame, key: str, col: str = "v") -> dict:
@@ -256,31 +258,44 @@ def svm_many(
     label: str = "y",
     max_iter: int = 30,
     tol: float = 1e-7,
+    hessian_rows: int = HESSIAN_ROWS,
+    seed: int = 0,
 ) -> dict[str, SVMModel]:
     """Squared-hinge soft-margin SVMs by Newton's method, all specs per pass.
 
     Minimises 0.5 |w|^2 + C * sum max(0, 1 - y (w.z + b))^2 with the bias
     unpenalised (Keerthi and DeCoste, 2005). Each pass returns, per spec,
-    the loss, gradient and Hessian sums over its active rows; a step that
-    raises the objective is halved.
+    the loss and gradient sums over its active rows; a step that raises the
+    objective is halved. Up to ``hessian_rows`` rows the Hessian is summed
+    in the same pass over few partitions; beyond it, it is estimated from a
+    random sample of about ``hessian_rows`` rows held in few partitions
+    (subsampled Newton), so every partition of the full data returns only
+    d numbers per spec while loss and gradient stay exact.
     """
     cols = sorted({features, label, *[s.train_col for s in specs]})
     n_rows = df.count()
-    # Every partition returns one Hessian per spec, so partitions are sized
-    # to hold many rows rather than left at the shuffle default.
-    data = cut_lineage(df.select(*cols).coalesce(max(1, math.ceil(n_rows / ROWS_PER_TASK))))
+    sampled = n_rows > hessian_rows
+    if sampled:
+        data = cut_lineage(df.select(*cols))
+        sample = data.filter(F.rand(seed) < hessian_rows / n_rows)
+        hdata = cut_lineage(sample.coalesce(max(1, math.ceil(hessian_rows / ROWS_PER_TASK))))
+        h_scale = n_rows / max(1, hdata.count())
+    else:
+        # Each partition returns one Hessian per spec, so partitions are
+        # sized to hold many rows rather than left at the shuffle default.
+        data = cut_lineage(df.select(*cols).coalesce(max(1, math.ceil(n_rows / ROWS_PER_TASK))))
+        hdata, h_scale = None, 1.0
     width = len(data.select(features).first()[0])
     dims = {s.name: (s.width or width) + 1 for s in specs}
     by_name = {s.name: s for s in specs}
     w = {s.name: np.zeros(dims[s.name]) for s in specs}
     prev: dict[str, tuple[np.ndarray, float, np.ndarray]] = {}
     active = set(by_name)
-    for _ in range(max_iter):
-        if not active:
-            break
-        current = {n: w[n] for n in active}
 
-        def stats(batches, current=current):
+    def pass_sums(frame: DataFrame, current: dict, parts: str) -> dict:
+        """Per spec sums: 'g' gives [loss, gradient], 'h' gives [Hessian], 'gh' both."""
+
+        def stats(batches):
             acc: dict[str, np.ndarray] = {}
             for pdf in batches:
                 x = _matrix(pdf[features])
@@ -297,24 +312,37 @@ def svm_many(
                     slack = 1.0 - ym * (z @ wv)
                     on = slack > 0
                     za, sa, ya = z[on], slack[on], ym[on]
-                    d = len(wv)
-                    a = acc.setdefault(name, np.zeros(1 + d + d * d))
-                    a[0] += spec.c * float(sa @ sa)
-                    a[1 : d + 1] += -2.0 * spec.c * (za.T @ (ya * sa))
-                    a[d + 1 :] += (2.0 * spec.c * (za.T @ za)).ravel()
+                    pieces = []
+                    if "g" in parts:
+                        pieces += [[spec.c * float(sa @ sa)], -2.0 * spec.c * (za.T @ (ya * sa))]
+                    if "h" in parts:
+                        pieces.append((2.0 * spec.c * (za.T @ za)).ravel())
+                    v = np.concatenate(pieces)
+                    if name in acc:
+                        acc[name] += v
+                    else:
+                        acc[name] = v
             for name, v in acc.items():
                 yield pd.DataFrame({"model": [name], "v": [v]})
 
-        sums = sum_vectors_by_key(arrow_tasks(data).mapInPandas(stats, "model string, v array<double>"), "model")
+        return sum_vectors_by_key(arrow_tasks(frame).mapInPandas(stats, "model string, v array<double>"), "model")
+
+    for _ in range(max_iter):
+        if not active:
+            break
+        current = {n: w[n] for n in active}
+        sums = pass_sums(data, current, "g" if sampled else "gh")
+        hsums = pass_sums(hdata, current, "h") if sampled else {}
         for name in list(active):
             d = dims[name]
-            v = sums.get(name, np.zeros(1 + d + d * d))
+            v = sums.get(name, np.zeros(1 + d + (0 if sampled else d * d)))
+            h = hsums.get(name, np.zeros(d * d)) * h_scale if sampled else v[d + 1 :]
             reg = np.ones(d)
             reg[-1] = 0.0
             wv = w[name]
             obj = 0.5 * float((reg * wv) @ wv) + v[0]
             grad = reg * wv + v[1 : d + 1]
-            hess = np.diag(reg) + v[d + 1 :].reshape(d, d)
+            hess = np.diag(reg) + h.reshape(d, d)
             if name in prev and obj > prev[name][1] * (1 + 1e-12):
                 base, base_obj, step = prev[name]
                 step = step / 2

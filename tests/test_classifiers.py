@@ -104,3 +104,10 @@ def test_studies_shapes(std, spark):
     assert sorted((r.estimator, r.k) for r in sweep) == [("knn", 1), ("knn", 5), ("linear_svm", 1), ("linear_svm", 5)]
     rh = {r.estimator for r in cl.repeated_holdout(std, seeds=range(2)).collect()}
     assert rh == {"perceptron", "rbf_svm"}
+
+
+def test_subsampled_hessian_reaches_the_same_minimum(spark):
+    df, x, y, _ = _toy(spark, n=400, d=3)
+    exact = svm_many(df, [SVMSpec("a", "tr", c=1.0)])["a"].weights
+    sampled = svm_many(df, [SVMSpec("a", "tr", c=1.0)], hessian_rows=120, max_iter=60)["a"].weights
+    assert np.allclose(exact, sampled, rtol=1e-4, atol=1e-6)
