@@ -43,12 +43,15 @@ def hit_park_join(hits: DataFrame, parks: DataFrame) -> DataFrame:
 def ballpark_outcomes(joined: DataFrame, exact: bool = False) -> DataFrame:
     """Outcome counts and mean measures per park name over complete pairs.
 
-    Pairs missing any measure are dropped. By default an outcome is the first
+    Pairs with a NULL measure are dropped (NaN is a value). By default an outcome is the first
     of home_run, single, double, triple found inside the event name (so a
     double play is a double); ``exact=True`` needs the whole name.
     """
     outcome = classify_outcome("events", exact=exact)
-    kept = joined.dropna(subset=MEASURES).withColumn("outcome", outcome)
+    complete = F.lit(True)
+    for m in MEASURES:
+        complete = complete & F.col(m).isNotNull()
+    kept = joined.filter(complete).withColumn("outcome", outcome)
 
     def is_(name):
         return F.col("outcome") == name
