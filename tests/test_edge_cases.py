@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.neighbors import nearest_neighbors
 from quarry.plans import games, molecules, songs, weather

@@ -81,3 +81,17 @@ def test_pulse_network_separates_noisy_sines(spark):
     assert fit.losses[-1] < fit.losses[0]
     acc = {r.grp: r.accuracy for r in score_classes(data, {"sines": (spec, fit.params)}, "x", "class_id", "split").collect()}
     assert acc["test"] >= 0.95
+
+
+def test_probabilities_sum_to_one_and_match_argmax(spark):
+    from quarry.operators.networks import NetSpec, forward, score_probabilities
+
+    shape = NetShape(1, 4, dense=[3], outputs=3)
+    p = init_params(shape, 9)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(7, 4))
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(7)], "id long, x array<double>")
+    rows = sorted(score_probabilities(df, NetSpec("n", shape, ""), p, "x", ["id"]).collect())
+    want = np.argmax(forward(shape, p, x), axis=1)
+    assert [r.predicted for r in rows] == want.tolist()
+    assert all(abs(sum(r.probabilities) - 1) < 1e-12 for r in rows)
