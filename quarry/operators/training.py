@@ -73,6 +73,22 @@ def shard_rows(df: DataFrame, id_col: str, rows_per_shard: int = ROWS_PER_SHARD)
     return cut_lineage(sharded.repartition(shards, "_shard"))
 
 
+def spread_specs(df: DataFrame, n_specs: int) -> tuple[DataFrame, int]:
+    """Copy a small input into G groups, one task each, to train specs in parallel.
+
+    Adds ``_grp``; spec i belongs to group i % G. G is at most the default
+    parallelism and the spec count. Only used for inputs small enough to be
+    one shard or task, whose copies are bounded by that size.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        cores = 8
+    groups = max(1, min(n_specs, cores))
+    copied = df.withColumn("_grp", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return copied.repartition(groups, "_grp"), groups
+
+
 def _matrix(series: pd.Series) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, 0))
@@ -113,9 +129,16 @@ def perceptron_many(
     weights = {s.name: np.zeros(width) for s in specs}
     active = {s.name for s in specs}
     by_name = {s.name: s for s in specs}
-    # With one shard, mixing is the identity: every epoch runs in one task.
+    # With one shard, mixing is the identity: every epoch runs in one task,
+    # and the specs are spread over parallel tasks.
     single = sharded.select("_shard").distinct().count() <= 1
     passes_per_job = max_passes if single else 1
+    if single:
+        data, groups = spread_specs(data, len(specs))
+        data = cut_lineage(data)
+    else:
+        data, groups = data.withColumn("_grp", F.lit(0)), 1
+    group_of = {s.name: i % groups for i, s in enumerate(specs)}
     done = 0
     while active and done < max_passes:
         current = {n: weights[n] for n in active}
@@ -126,10 +149,12 @@ def perceptron_many(
             if not frames:
                 return
             pdf = pd.concat(frames, ignore_index=True)
-            for shard, g in pdf.groupby("_shard"):
+            for (shard, grp), g in pdf.groupby(["_shard", "_grp"]):
                 x_all = _matrix(g[features])
                 y_all = g[label].to_numpy(dtype="float64")
                 for name, w0 in current.items():
+                    if group_of[name] != grp:
+                        continue
                     spec = by_name[name]
                     mask = g[spec.train_col].to_numpy(dtype=bool)
                     if not mask.any():
@@ -281,13 +306,15 @@ def svm_many(
         hdata = cut_lineage(sample.coalesce(max(1, math.ceil(hessian_rows / ROWS_PER_TASK))))
         h_scale = n_rows / max(1, hdata.count())
     else:
-        # Each partition returns one Hessian per spec, so partitions are
-        # sized to hold many rows rather than left at the shuffle default.
-        data = cut_lineage(df.select(*cols).coalesce(max(1, math.ceil(n_rows / ROWS_PER_TASK))))
+        # A small input is one task's worth of rows: copy it into groups so
+        # the specs' Hessians are summed by parallel tasks, one group each.
+        data, groups = spread_specs(df.select(*cols).coalesce(1), len(specs))
+        data = cut_lineage(data)
         hdata, h_scale = None, 1.0
     width = len(data.select(features).first()[0])
     dims = {s.name: (s.width or width) + 1 for s in specs}
     by_name = {s.name: s for s in specs}
+    group_of = {s.name: (i % groups if not sampled else None) for i, s in enumerate(specs)}
     w = {s.name: np.zeros(dims[s.name]) for s in specs}
     prev: dict[str, tuple[np.ndarray, float, np.ndarray]] = {}
     active = set(by_name)
@@ -302,9 +329,14 @@ def svm_many(
                 if len(x) == 0:
                     continue
                 y = pdf[label].to_numpy(dtype="float64")
+                grp = pdf["_grp"].to_numpy() if "_grp" in pdf.columns else None
                 for name, wv in current.items():
                     spec = by_name[name]
                     mask = pdf[spec.train_col].to_numpy(dtype=bool)
+                    if grp is not None and group_of[name] is not None:
+                        # A new array: the column's own buffer must stay intact
+                        # for other specs that share it.
+                        mask = mask & (grp == group_of[name])
                     if not mask.any():
                         continue
                     z = _lift(x[mask], spec)

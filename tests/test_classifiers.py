@@ -110,3 +110,12 @@ def test_subsampled_hessian_reaches_the_same_minimum(spark):
     exact = svm_many(df, [SVMSpec("a", "tr", c=1.0)])["a"].weights
     sampled = svm_many(df, [SVMSpec("a", "tr", c=1.0)], hessian_rows=120, max_iter=60)["a"].weights
     assert np.allclose(exact, sampled, rtol=1e-4, atol=1e-6)
+
+
+def test_specs_sharing_a_training_column_fit_independently(spark):
+    df, x, y, _ = _toy(spark, n=120, d=3)
+    specs = [SVMSpec(f"s{c}", "tr", c=c) for c in (0.1, 1.0, 10.0)]
+    together = svm_many(df, specs)
+    for s in specs:
+        alone = svm_many(df, [s])[s.name].weights
+        assert np.allclose(together[s.name].weights, alone, rtol=1e-9, atol=1e-12)
