@@ -85,6 +85,8 @@ def spread_specs(df: DataFrame, n_specs: int) -> tuple[DataFrame, int]:
     except Exception:
         cores = 8
     groups = max(1, min(n_specs, cores))
+    if groups == 1:
+        return df.withColumn("_grp", F.lit(0)), 1
     copied = df.withColumn("_grp", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     return copied.repartition(groups, "_grp"), groups
 
@@ -135,7 +137,8 @@ def perceptron_many(
     passes_per_job = max_passes if single else 1
     if single:
         data, groups = spread_specs(data, len(specs))
-        data = cut_lineage(data)
+        if groups > 1:
+            data = cut_lineage(data)
     else:
         data, groups = data.withColumn("_grp", F.lit(0)), 1
     group_of = {s.name: i % groups for i, s in enumerate(specs)}
