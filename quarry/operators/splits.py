@@ -164,19 +164,35 @@ def fold_size(n: int, k: int) -> int:
     return round(n / k)
 
 
-def kfold_assign(df: DataFrame, id_col: str, k: int = 5, seed: int = 0) -> DataFrame:
-    """Add ``fold``: folds 0..k-2 hold round(n/k) shuffled rows, fold k-1 the rest."""
+def fold_cuts(n: int, k: int, sizing: str = "rounded") -> list[int]:
+    """Ranks at which folds 1..k-1 start.
 
-    def cuts(n):
+    'rounded': folds 0..k-2 hold round(n / k) rows (halves to even) and the
+    last holds the rest. 'spread': the first n % k folds hold one row more
+    than the others.
+    """
+    if sizing == "rounded":
         size = fold_size(n, k)
-        return [j * size for j in range(1, k)] if size > 0 else []
-
-    n, keys = rank_keys(df, id_col, seed, cuts)
-    if fold_size(n, k) == 0:
-        return df.withColumn("fold", F.lit(k - 1).cast("int"))
+        return [j * size for j in range(1, k)] if size > 0 else [0] * (k - 1)
+    if sizing == "spread":
+        base, extra = divmod(n, k)
+        cuts, pos = [], 0
+        for j in range(k - 1):
+            pos += base + (1 if j < extra else 0)
+            cuts.append(pos)
+        return cuts
+    raise ValueError(f"unknown fold sizing {sizing!r}")
+
+
+def kfold_assign(df: DataFrame, id_col: str, k: int = 5, seed: int = 0, sizing: str = "rounded") -> DataFrame:
+    """Add ``fold`` 0..k-1 over the seeded shuffle order, sized as ``fold_cuts`` says."""
+    n, keys = rank_keys(df, id_col, seed, lambda n: [c for c in fold_cuts(n, k, sizing) if 0 < c < n])
     fold = F.lit(0)
-    for c in cuts(n):
-        fold = fold + F.when(before_key(id_col, seed, keys.get(c)), 0).otherwise(1)
+    for c in fold_cuts(n, k, sizing):
+        if c <= 0:
+            fold = fold + 1
+        elif c < n:
+            fold = fold + F.when(before_key(id_col, seed, keys.get(c)), 0).otherwise(1)
     return df.withColumn("fold", fold.cast("int"))
 
 

@@ -157,3 +157,15 @@ def test_noise_features_moments_and_repeatability(spark, dist, mean, sd):
     noise = np.array([v[41:] for v in ra.values()]).ravel()
     assert all(v[:41] == base[k] for k, v in ra.items())
     assert abs(noise.mean() - mean) < 0.05 and abs(noise.std() - sd) < 0.1 * sd
+
+
+@pytest.mark.parametrize("n,k,sizing,want", [
+    (10, 4, "rounded", [2, 2, 2, 4]),
+    (10, 4, "spread", [3, 3, 2, 2]),
+    (2, 5, "rounded", [0, 0, 0, 0, 2]),
+    (7, 3, "spread", [3, 2, 2]),
+])
+def test_fold_sizings(spark, n, k, sizing, want):
+    rows = spark.range(n).withColumnRenamed("id", "mol_id")
+    counts = {r.fold: r["count"] for r in splits.kfold_assign(rows, "mol_id", k, 5, sizing).groupBy("fold").count().collect()}
+    assert [counts.get(f, 0) for f in range(k)] == want
