@@ -9,8 +9,10 @@ Exact sizes need the rows at a few global ranks of that order. An
 unpartitioned window would rank every row in one task; instead rows fall
 into hash-range buckets (the hash is uniform, so buckets are balanced
 whatever the data), bucket sizes are counted in parallel, and only the
-bucket holding a wanted rank is read to find the key at that rank. Split
-membership is then a comparison with that key: no window and no join.
+bucket holding a wanted rank is read to find the key at that rank (split
+again by the next hash bits while it holds more than a fixed number of
+rows). Split membership is then a comparison with that key: no window and
+no join.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql.window import Window
 
 HASH_HEX_DIGITS = 12
 RANK_BUCKET_BITS = 16
+# Most rows of one bucket read on the driver; larger buckets are split again.
+BUCKET_READ_LIMIT = 100_000
 
 
 def shuffle_key(seed, id_col: str) -> Column:
@@ -39,6 +43,33 @@ def _keyed(df: DataFrame, id_col: str, seed: int) -> DataFrame:
     )
 
 
+def _keys_in_bucket(rows: DataFrame, id_col: str, shift: int, bucket: int, count: int, inside: dict) -> dict:
+    """Keys at ranks ``inside`` ({rank: rank within bucket}) of one hash bucket.
+
+    ``rows`` holds ``_h`` and the id. A bucket larger than the read limit is
+    split by the next hash bits and only the sub-bucket holding a rank is
+    read, so the driver never reads more than the limit.
+    """
+    part = rows.filter(F.shiftright("_h", shift) == bucket)
+    if count <= BUCKET_READ_LIMIT or shift == 0:
+        ordered = sorted((r._h, r[id_col]) for r in part.select("_h", id_col).collect())
+        return {rank: ordered[pos] for rank, pos in inside.items()}
+    sub_shift = max(0, shift - RANK_BUCKET_BITS)
+    counts = sorted(
+        (r.b, r.n)
+        for r in part.groupBy(F.shiftright("_h", sub_shift).alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    out, cum = {}, 0
+    for b, c in counts:
+        here = {rank: pos - cum for rank, pos in inside.items() if cum <= pos < cum + c}
+        if here:
+            out.update(_keys_in_bucket(part, id_col, sub_shift, b, c, here))
+        cum += c
+    return out
+
+
 def rank_keys(df: DataFrame, id_col: str, seed: int, ranks) -> tuple[int, dict]:
     """(n, {rank: (hash, id)}): the shuffle key of the row at each 0-based rank.
 
@@ -54,17 +85,13 @@ def rank_keys(df: DataFrame, id_col: str, seed: int, ranks) -> tuple[int, dict]:
     )
     n = sum(c for _, c in counts)
     wanted = ranks(n) if callable(ranks) else ranks
+    shift = HASH_HEX_DIGITS * 4 - RANK_BUCKET_BITS
     out: dict = {}
     cum = 0
     for b, c in counts:
-        inside = [r for r in wanted if cum <= r < cum + c]
+        inside = {r: r - cum for r in wanted if cum <= r < cum + c}
         if inside:
-            rows = sorted(
-                (r._h, r[id_col])
-                for r in keyed.filter(F.col("_b") == b).select("_h", id_col).collect()
-            )
-            for r in inside:
-                out[r] = rows[r - cum]
+            out.update(_keys_in_bucket(keyed, id_col, shift, b, c, inside))
         cum += c
     return n, out
 
@@ -97,10 +124,12 @@ def rank_keys_many(df: DataFrame, id_col: str, seeds, ranks) -> dict[int, tuple[
                 wanted_buckets.append((s, b))
             cum += c
         plan[s] = (n, where)
+    sizes = {(s, b): c for s, cs in counts.items() for b, c in cs}
+    small = [(s, b) for s, b in wanted_buckets if sizes[(s, b)] <= BUCKET_READ_LIMIT]
     rows: dict[tuple[int, int], list] = {}
-    if wanted_buckets:
+    if small:
         cond = None
-        for s, b in wanted_buckets:
+        for s, b in small:
             c = (F.col("_s") == s) & (F.col("_b") == b)
             cond = c if cond is None else cond | c
         for r in keyed.filter(cond).select("_s", "_b", "_h", id_col).collect():
@@ -109,9 +138,13 @@ def rank_keys_many(df: DataFrame, id_col: str, seeds, ranks) -> dict[int, tuple[
     for s, (n, where) in plan.items():
         keys = {}
         for b, (cum, inside) in where.items():
-            ordered = sorted(rows[(s, b)])
-            for r in inside:
-                keys[r] = ordered[r - cum]
+            if (s, b) in rows:
+                ordered = sorted(rows[(s, b)])
+                for r in inside:
+                    keys[r] = ordered[r - cum]
+            else:
+                seeded = keyed.filter(F.col("_s") == s)
+                keys.update(_keys_in_bucket(seeded, id_col, shift, b, sizes[(s, b)], {r: r - cum for r in inside}))
         out[s] = (n, keys)
     return out
 

@@ -169,3 +169,14 @@ def test_fold_sizings(spark, n, k, sizing, want):
     rows = spark.range(n).withColumnRenamed("id", "mol_id")
     counts = {r.fold: r["count"] for r in splits.kfold_assign(rows, "mol_id", k, 5, sizing).groupBy("fold").count().collect()}
     assert [counts.get(f, 0) for f in range(k)] == want
+
+
+def test_rank_keys_refine_large_buckets(spark, monkeypatch):
+    rows = spark.range(3000).withColumnRenamed("id", "mol_id")
+    n, plain = splits.rank_keys(rows, "mol_id", 4, [1, 1500, 2999])
+    many = splits.rank_keys_many(rows, "mol_id", [4], [1, 1500, 2999])[4][1]
+    monkeypatch.setattr(splits, "RANK_BUCKET_BITS", 2)
+    monkeypatch.setattr(splits, "BUCKET_READ_LIMIT", 5)
+    _, refined = splits.rank_keys(rows, "mol_id", 4, [1, 1500, 2999])
+    refined_many = splits.rank_keys_many(rows, "mol_id", [4], [1, 1500, 2999])[4][1]
+    assert n == 3000 and plain == refined == many == refined_many
