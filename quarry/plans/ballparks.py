@@ -70,6 +70,7 @@ def ballpark_outcomes(joined: DataFrame, exact: bool = False) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The batted-ball and park tables of ``data_dir``."""
     return read_table(spark, data_dir, "batted_balls"), read_table(spark, data_dir, "ballparks")
 
 

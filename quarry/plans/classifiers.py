@@ -179,6 +179,7 @@ def linear_svc_weights(train: DataFrame, c: float = 1.0, features: str = "featur
 
 
 def linear_svm_fit(std: DataFrame, c: float = 1.0, seed: int = SEED) -> DataFrame:
+    """Train/test accuracy of the hinge-loss linear classifier (C = 1) on a 70/30 split."""
     data = cut_lineage(with_holdout(std, seed))
     w, b = linear_svc_weights(data.filter("tr"), c)
     return _split_frame(linear_accuracy(data, {"svm": (w, b, None, None, "split")}), "svm")

@@ -230,6 +230,7 @@ def save_network(spark: SparkSession, spec: NetSpec, params: np.ndarray, path: s
 
 
 def load_network(spark: SparkSession, path: str) -> tuple[NetSpec, np.ndarray]:
+    """A network saved by ``save_network``: its spec (shape and scaling) and parameters."""
     r = spark.read.parquet(path).first()
     x_mean = np.array(r.x_mean)
     shape = NetShape(1, len(x_mean), dense=list(r.hidden), outputs=len(r.t_mean), act=r.act)

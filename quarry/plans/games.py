@@ -24,6 +24,7 @@ LAST_STEP = 8
 
 
 def load_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged moves of ``data_dir``."""
     return read_table(spark, data_dir, "game_moves")
 
 

@@ -33,6 +33,7 @@ WIDTH = 41
 
 
 def load_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw molecule table of ``data_dir``."""
     return read_table(spark, data_dir, "molecules")
 
 
@@ -60,6 +61,7 @@ def fill_missing(molecules: DataFrame) -> DataFrame:
 
 
 def array_width(df: DataFrame, col: str) -> int:
+    """Length of the longest array in ``col``."""
     return df.agg(F.max(F.size(col)).alias("w")).first().w or 0
 
 
@@ -138,6 +140,7 @@ def zero_counts_by_column(molecules: DataFrame, col: str = "descriptors") -> Dat
 
 
 def zero_count_per_row(molecules: DataFrame) -> DataFrame:
+    """Exact zeros among each row's descriptors (NULL and NaN are not zero)."""
     return molecules.select("mol_id", zero_count("descriptors").alias("n_zero"))
 
 
@@ -197,6 +200,7 @@ def pca_transform(df: DataFrame, means, comps, col: str = "features", out: str =
 
 
 def pca_project(prepared: DataFrame, k: int = 5) -> DataFrame:
+    """Each molecule projected on the k leading principal components of all rows."""
     means, comps = pca_fit(prepared, "features", k)
     return pca_transform(prepared, means, comps).select("mol_id", "pcs", "y")
 
@@ -263,10 +267,12 @@ def confusion_matrix(pred: DataFrame, actual: str = "y", predicted: str = "predi
 
 
 def prepared(spark, data_dir):
+    """The prepared training view of the molecules in ``data_dir``."""
     return prepared_molecules(load_molecules(spark, data_dir))
 
 
 def standardized(spark, data_dir):
+    """The prepared molecules with every position z-scored (population deviation)."""
     return standardize_features(prepared(spark, data_dir))
 
 

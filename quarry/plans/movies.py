@@ -20,10 +20,12 @@ from quarry.sources.text import scan_keyed_text, sink_keyed_text
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film id, title and genre list from ``data_dir``."""
     return read_table(spark, data_dir, "movies").select("movie_id", "title", "genres")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating rows of ``data_dir``."""
     return read_table(spark, data_dir, "ratings")
 
 

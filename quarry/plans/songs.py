@@ -129,6 +129,7 @@ def typed_songs(analysis: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def load_song_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw analysis and metadata lines of ``data_dir``."""
     return (
         read_table(spark, data_dir, "song_analysis").select("line"),
         read_table(spark, data_dir, "song_metadata").select("line"),

@@ -36,6 +36,7 @@ TEST_START = dt.date(2024, 1, 1)
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw daily weather table of ``data_dir``."""
     return read_table(spark, data_dir, "weather_daily")
 
 
