@@ -26,6 +26,7 @@ from quarry.operators.linalg import (
 )
 from quarry.operators.ranking import exact_median
 from quarry.operators.series import with_next_row
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 MEASURES = ["tave", "tmax", "tmin", "vp", "rhmax", "rhmin", "pp", "gust"]
@@ -334,7 +335,9 @@ def _days(spark, data_dir):
 
 
 def _rows(spark, data_dir, inputs=FORECAST_INPUTS):
-    return forecast_rows(_days(spark, data_dir), inputs)
+    # Fits read their rows several times (means, Gram sums, scoring, rank
+    # search); a checkpoint makes those later passes plain scans.
+    return cut_lineage(forecast_rows(_days(spark, data_dir), inputs))
 
 
 def weather_station_days_job(spark, data_dir):
