@@ -91,6 +91,11 @@ def spread_specs(df: DataFrame, n_specs: int) -> tuple[DataFrame, int]:
     return copied.repartition(groups, "_grp"), groups
 
 
+def array_width(df: DataFrame, col: str) -> int:
+    """Length of the longest array in ``col`` (0 for an empty frame)."""
+    return df.agg(F.max(F.size(col)).alias("w")).first().w or 0
+
+
 def _matrix(series: pd.Series) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, 0))
@@ -127,7 +132,7 @@ def perceptron_many(
     """
     cols = sorted({features, label, "_shard", *[s.train_col for s in specs], *[s.order_col for s in specs]})
     data = sharded.select(*cols)
-    width = len(data.select(features).first()[0]) if data.limit(1).count() else 0
+    width = array_width(data, features)
     weights = {s.name: np.zeros(width) for s in specs}
     active = {s.name for s in specs}
     by_name = {s.name: s for s in specs}
@@ -314,7 +319,7 @@ def svm_many(
         data, groups = spread_specs(df.select(*cols).coalesce(1), len(specs))
         data = cut_lineage(data)
         hdata, h_scale = None, 1.0
-    width = len(data.select(features).first()[0])
+    width = array_width(data, features)
     dims = {s.name: (s.width or width) + 1 for s in specs}
     by_name = {s.name: s for s in specs}
     group_of = {s.name: (i % groups if not sampled else None) for i, s in enumerate(specs)}
@@ -469,7 +474,7 @@ def lms_many(
     """
     cols = sorted({inputs, target, order_col, "_shard", *[s.train_col for s in specs]})
     data = sharded.select(*cols)
-    width = len(data.select(inputs).first()[0]) + 1
+    width = array_width(data, inputs) + 1
 
     def epoch_maps(batches):
         frames = [b for b in batches]
@@ -492,7 +497,10 @@ def lms_many(
     marks = sorted({*snapshots, epochs})
     saved: dict[str, dict[int, np.ndarray]] = {}
     for s in specs:
-        v = sums[s.name]
+        v = sums.get(s.name)
+        if v is None:
+            saved[s.name] = {e: np.zeros(width) for e in marks}
+            continue
         k = v[0]
         a = v[1 : 1 + width * width].reshape(width, width) / k
         b = v[1 + width * width :] / k

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quarry.operators.training import (
@@ -119,3 +120,17 @@ def test_specs_sharing_a_training_column_fit_independently(spark):
     for s in specs:
         alone = svm_many(df, [s])[s.name].weights
         assert np.allclose(together[s.name].weights, alone, rtol=1e-9, atol=1e-12)
+
+
+def test_trainers_accept_specs_without_rows(spark):
+    df, x, y, _ = _toy(spark, n=30, d=2)
+    df = df.withColumn("none", F.lit(False))
+    from quarry.operators.training import LMSSpec, lms_many
+
+    w = perceptron_many(shard_rows(df, "mol_id"), [PerceptronSpec("p", "none", "ord")])["p"]
+    assert not w.any()
+    m = svm_many(df, [SVMSpec("s", "none")])["s"]
+    assert not m.weights.any()
+    t = df.withColumn("t", F.lit(1.0))
+    fit = lms_many(shard_rows(t, "mol_id"), [LMSSpec("l", "none", 0.1)], "features", "t", "ord", 3)
+    assert not fit["l"][3].any()
