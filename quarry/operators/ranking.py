@@ -99,7 +99,10 @@ def rank_within(
 
     from quarry.operators.joins import broadcast_if_small
 
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / block_size))
+    from quarry.session import cut_lineage
+
+    # Counted and then ranked: materialise the input once for both passes.
+    blocked = cut_lineage(df.withColumn("_blk", F.floor(F.col(order) / block_size)))
     counts = blocked.groupBy(*partition, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import cut_lineage
 
 
 def with_next_row(
@@ -34,7 +35,9 @@ def with_next_row(
     value columns are NULL there too, or when the next row holds NULL.
     """
     nxt = [order, *cols]
-    blocked = df.withColumn("_blk", block)
+    # Both branches below read the input; materialise it once so whatever
+    # produced it (typically an aggregation) is not computed twice.
+    blocked = cut_lineage(df.withColumn("_blk", block))
     w = Window.partitionBy(series, "_blk").orderBy(order)
     inner = blocked
     for c in nxt:
