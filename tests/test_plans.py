@@ -31,16 +31,16 @@ JOBS = [
 ]
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("simple")
+        df.explain(mode)
     return buf.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_rows_and_no_global_windows(spark, job):
-    plan = _plan(job(spark, data_dir("sf0.01")))
+    plan = _plan(job(spark, data_dir("sf0.01")), "simple")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert not re.search(r"Window \[[^\n]*?\], \[\], ", plan), plan
 
@@ -59,3 +59,19 @@ def test_reports_do_not_depend_on_partitioning(spark):
     t1 = rows_of_spark(weather.next_step_target(weather.station_days(w)))
     t2 = rows_of_spark(weather.next_step_target(weather.station_days(w.repartition(11))))
     assert sorted(t1, key=str) == sorted(t2, key=str)
+
+
+def test_filters_reach_the_parquet_scan(spark):
+    d = data_dir("sf0.01")
+    tags = _plan(movies.tag_avg_rating_job(spark, d))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(relevance,0\.5\)", tags), tags
+    outcomes = _plan(ballparks.ballpark_outcomes_whole_word_job(spark, d))
+    for col in ("hit_distance_sc", "launch_speed", "launch_angle"):
+        assert f"IsNotNull({col})" in outcomes
+
+
+def test_scans_read_only_needed_columns(spark):
+    d = data_dir("sf0.01")
+    plan = _plan(movies.genre_avg_rating_job(spark, d))
+    assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
+    assert "user_id" not in plan and "rated_at" not in plan
