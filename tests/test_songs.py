@@ -87,3 +87,12 @@ def test_hand_made_lines(spark):
     terms = sg.artist_term_extremes(sg.typed_songs(analysis, metadata)).collect()
     # One artist with the single empty term: no 'unique' winner, but 'generic'.
     assert [(r.kind, r.n_terms) for r in terms] == [("generic", 1)]
+
+
+def test_quarantine_does_not_depend_on_partitioning(spark):
+    from oracle import rows_of_spark
+
+    a, m = sg.load_song_lines(spark, data_dir("odd"))
+    base = rows_of_spark(sg.song_line_quarantine(a, m))
+    moved = rows_of_spark(sg.song_line_quarantine(a.repartition(7), m.repartition(3)))
+    assert sorted(base, key=str) == sorted(moved, key=str)
