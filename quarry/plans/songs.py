@@ -148,63 +148,75 @@ def stage_songs(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return spark.read.parquet(path)
 
 
+# Copies of one quarantined line emitted per generated row batch.
+COPY_CHUNK = 10_000
+
+
+def _expand_copies(df: DataFrame) -> DataFrame:
+    """One row per copy of each (line, copies) row.
+
+    Copies are generated in chunks of at most COPY_CHUNK; chunks are spread
+    over tasks before the rows are generated, so a line repeated a great
+    many times is written by many tasks, and no array longer than a chunk is
+    built.
+    """
+    chunks = df.withColumn(
+        "_c",
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), F.ceil(F.col("copies") / COPY_CHUNK).cast("long") - 1)
+        ),
+    ).repartition("song_id", "_c")
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("copies") - F.col("_c") * COPY_CHUNK)
+    return chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
+        "_c", "_k", "copies"
+    )
+
+
 def song_line_quarantine(analysis: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every raw line that supplies no joined song, with the reason.
 
     'width' when the field count is wrong; else 'unmatched' when the other
     file has no usable line for the id; else 'superseded' when a greater
     line, or an identical copy that is kept, exists for the id on its side.
-    The kept copy of each chosen line is picked without a window: the copy
-    with the smallest row position wins, found by a partial aggregate.
+    Identical lines are first collapsed to a count with a partial aggregate,
+    reasons are decided per distinct line (one copy of each chosen line is
+    kept), and the quarantined copies are generated again from the counts.
     """
-    sides = []
+    counted, winners = {}, {}
     for source, lines, id_pos, width in (
         ("analysis", analysis, ANALYSIS_ID_POS, ANALYSIS_WIDTH),
         ("metadata", metadata, METADATA_ID_POS, METADATA_WIDTH),
     ):
-        # Position of the line in its scan split: stable for a re-run of the
-        # same split, and unique, so identical copies can be told apart.
-        scanned = scan_song_lines(lines, id_pos).withColumn(
-            "_row", F.monotonically_increasing_id()
+        copies = (
+            scan_song_lines(lines, id_pos)
+            .groupBy("line", "n_fields", "song_id")
+            .agg(F.count(F.lit(1)).alias("copies"))
         )
-        sides.append((source, scanned, width))
-
-    # Kept lines (right width) and the winner of each id on each side.
-    kept = {}
-    winners = {}
-    for source, scanned, width in sides:
-        k = scanned.filter(F.col("n_fields") == width)
-        kept[source] = k
-        winners[source] = k.groupBy("song_id").agg(
-            F.max(F.struct("line", (-F.col("_row")).alias("neg_row"))).alias("w")
-        ).select("song_id", (-F.col("w.neg_row")).alias("win_row"))
-
-    out = []
-    for (source, scanned, width), other in zip(sides, ["metadata", "analysis"]):
-        bad_width = scanned.filter(F.col("n_fields") != width).select(
-            F.lit(source).alias("source"), F.lit("width").alias("reason"),
-            "n_fields", "song_id", "line",
+        counted[source] = (copies, width)
+        winners[source] = (
+            copies.filter(F.col("n_fields") == width).groupBy("song_id").agg(F.max("line").alias("win"))
         )
-        other_ids = winners[other].select("song_id")
-        k = kept[source]
-        unmatched = k.join(other_ids, "song_id", "left_anti").select(
-            F.lit(source).alias("source"), F.lit("unmatched").alias("reason"),
-            "n_fields", "song_id", "line",
-        )
-        superseded = (
-            k.join(other_ids, "song_id", "left_semi")
-            .join(winners[source], "song_id")
-            .filter(F.col("_row") != F.col("win_row"))
-            .select(
-                F.lit(source).alias("source"), F.lit("superseded").alias("reason"),
-                "n_fields", "song_id", "line",
-            )
+
+    def tagged(df, source, reason, copies):
+        return df.select(
+            F.lit(source).alias("source"), F.lit(reason).alias("reason"),
+            "n_fields", "song_id", "line", copies.alias("copies"),
         )
-        out += [bad_width, unmatched, superseded]
-    result = out[0]
-    for df in out[1:]:
+
+    parts = []
+    for source, other in (("analysis", "metadata"), ("metadata", "analysis")):
+        copies, width = counted[source]
+        other_ids = winners[other].select("song_id")
+        kept = copies.filter(F.col("n_fields") == width)
+        parts.append(tagged(copies.filter(F.col("n_fields") != width), source, "width", F.col("copies")))
+        parts.append(tagged(kept.join(other_ids, "song_id", "left_anti"), source, "unmatched", F.col("copies")))
+        matched = kept.join(other_ids, "song_id", "left_semi").join(winners[source], "song_id")
+        spare = F.when(F.col("line") == F.col("win"), F.col("copies") - 1).otherwise(F.col("copies"))
+        parts.append(tagged(matched, source, "superseded", spare).filter(F.col("copies") > 0))
+    result = parts[0]
+    for df in parts[1:]:
         result = result.unionByName(df)
-    return result
+    return _expand_copies(result).select("source", "reason", "n_fields", "song_id", "line")
 
 
 # ------------------------------------------------------------------ reports

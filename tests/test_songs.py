@@ -96,3 +96,16 @@ def test_quarantine_does_not_depend_on_partitioning(spark):
     base = rows_of_spark(sg.song_line_quarantine(a, m))
     moved = rows_of_spark(sg.song_line_quarantine(a.repartition(7), m.repartition(3)))
     assert sorted(base, key=str) == sorted(moved, key=str)
+
+
+def test_repeated_lines_are_regenerated_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sg, "COPY_CHUNK", 10)
+    fields = ["1"] * 32
+    fields[0] = "SX"
+    meta = ["m"] * 14
+    meta[7] = "SX"
+    analysis = spark.createDataFrame([("|".join(fields),)] * 25 + [("a|b",)] * 13, "line string")
+    metadata = spark.createDataFrame([("|".join(meta),)], "line string")
+    q = sg.song_line_quarantine(analysis, metadata)
+    counts = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
+    assert counts == {"superseded": 24, "width": 13}
