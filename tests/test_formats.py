@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 
 from quarry.plans import ballparks, molecules, movies, songs, weather
 from quarry.sources import formats
