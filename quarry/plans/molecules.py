@@ -396,3 +396,20 @@ SELECT count(*) AS n_rows, count(DISTINCT mol_id) AS n_distinct,
   bool_and(coalesce(label IN ('RB', 'NRB'), false)) AS labels_ok
 FROM molecules
 """
+
+STANDARDIZE_SQL = f"""
+WITH f AS ({PREPARED_MOLECULES_SQL}),
+u AS (SELECT mol_id, y, unnest(range(0, len(features)))::INTEGER AS pos, unnest(features) AS v FROM f),
+s AS (SELECT pos, avg(v) AS m, stddev_pop(v) AS sd FROM u GROUP BY pos)
+SELECT u.mol_id, list((u.v - s.m) / CASE WHEN s.sd > 0 THEN s.sd ELSE 1 END ORDER BY u.pos) AS features, any_value(u.y) AS y
+FROM u JOIN s ON s.pos = u.pos GROUP BY u.mol_id
+"""
+
+DROP_SPARSE_COLUMNS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM molecules),
+p AS (SELECT range::INTEGER AS pos FROM range(0, (SELECT max(len(descriptors)) FROM molecules))),
+z AS (SELECT p.pos, count(m.mol_id) FILTER (WHERE m.descriptors[p.pos + 1] = 0) AS nz
+      FROM p, molecules m GROUP BY p.pos),
+k AS (SELECT list(pos + 1 ORDER BY pos) AS keep FROM z, n WHERE nz / n.n < 0.9)
+SELECT mol_id, list_transform(k.keep, lambda i: descriptors[i]) AS descriptors, label FROM molecules, k
+"""

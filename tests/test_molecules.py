@@ -17,6 +17,8 @@ SQL_CASES = [
     (mo.zero_counts_by_column_job, mo.ZERO_COUNTS_BY_COLUMN_SQL),
     (mo.column_moments_job, mo.COLUMN_MOMENTS_SQL),
     (mo.validate_dataset_job, mo.VALIDATE_DATASET_SQL),
+    (mo.standardize_job, mo.STANDARDIZE_SQL),
+    (mo.drop_sparse_columns_job, mo.DROP_SPARSE_COLUMNS_SQL),
 ]
 
 
