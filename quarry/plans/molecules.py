@@ -413,3 +413,31 @@ z AS (SELECT p.pos, count(m.mol_id) FILTER (WHERE m.descriptors[p.pos + 1] = 0)
 k AS (SELECT list(pos + 1 ORDER BY pos) AS keep FROM z, n WHERE nz / n.n < 0.9)
 SELECT mol_id, list_transform(k.keep, lambda i: descriptors[i]) AS descriptors, label FROM molecules, k
 """
+
+NEAREST_MOLECULES_SQL = f"""
+WITH s AS ({STANDARDIZE_SQL}),
+d AS (SELECT a.mol_id, b.mol_id AS neighbor_id, b.y AS ny, list_distance(a.features, b.features) AS distance
+      FROM s a JOIN s b ON a.mol_id <> b.mol_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY mol_id ORDER BY distance, neighbor_id)::INTEGER AS rank FROM d)
+SELECT mol_id, neighbor_id, distance, rank FROM r WHERE rank <= 3
+"""
+
+KNN_CLASSIFY_SQL = f"""
+WITH s AS ({STANDARDIZE_SQL}),
+d AS (SELECT a.mol_id, b.y AS ny, row_number() OVER (PARTITION BY a.mol_id
+        ORDER BY list_distance(a.features, b.features), b.mol_id) AS rank
+      FROM s a JOIN s b ON a.mol_id <> b.mol_id),
+v AS (SELECT mol_id, ny, count(*) AS votes FROM d WHERE rank <= 5 GROUP BY mol_id, ny),
+p AS (SELECT mol_id, ny AS predicted, row_number() OVER (PARTITION BY mol_id ORDER BY votes DESC, ny) AS r FROM v)
+SELECT s.mol_id, s.y, p.predicted::INTEGER AS predicted FROM s JOIN p ON p.mol_id = s.mol_id AND p.r = 1
+"""
+
+KNN_CONFUSION_MATRIX_SQL = f"""
+WITH k AS ({KNN_CLASSIFY_SQL}),
+c AS (SELECT DISTINCT y FROM k),
+g AS (SELECT a.y AS actual, b.y AS predicted FROM c a, c b),
+n AS (SELECT y, predicted, count(*) AS cnt FROM k GROUP BY y, predicted),
+t AS (SELECT y, count(*) AS tot FROM k GROUP BY y)
+SELECT g.actual, g.predicted, 100.0 * coalesce(n.cnt, 0) / t.tot AS pct
+FROM g JOIN t ON t.y = g.actual LEFT JOIN n ON n.y = g.actual AND n.predicted = g.predicted
+"""

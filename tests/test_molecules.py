@@ -19,6 +19,9 @@ SQL_CASES = [
     (mo.validate_dataset_job, mo.VALIDATE_DATASET_SQL),
     (mo.standardize_job, mo.STANDARDIZE_SQL),
     (mo.drop_sparse_columns_job, mo.DROP_SPARSE_COLUMNS_SQL),
+    (mo.nearest_molecules_job, mo.NEAREST_MOLECULES_SQL),
+    (mo.knn_classify_job, mo.KNN_CLASSIFY_SQL),
+    (mo.knn_confusion_matrix_job, mo.KNN_CONFUSION_MATRIX_SQL),
 ]
 
 
