@@ -441,3 +441,33 @@ t AS (SELECT y, count(*) AS tot FROM k GROUP BY y)
 SELECT g.actual, g.predicted, 100.0 * coalesce(n.cnt, 0) / t.tot AS pct
 FROM g JOIN t ON t.y = g.actual LEFT JOIN n ON n.y = g.actual AND n.predicted = g.predicted
 """
+
+# Seeded shuffle order: the first 12 hex digits of md5('<seed>:<mol_id>'), ties by id.
+_RANKED = f"""
+WITH f AS ({PREPARED_MOLECULES_SQL}),
+r AS (SELECT mol_id, row_number() OVER (
+        ORDER BY ('0x' || substr(md5('42:' || mol_id::VARCHAR), 1, 12))::BIGINT, mol_id) - 1 AS rk,
+      count(*) OVER () AS n FROM f)
+"""
+
+TRAIN_TEST_SPLIT_SQL = _RANKED + """
+SELECT mol_id, CASE WHEN rk < ceil(n * 3 / 10) THEN 'test' ELSE 'train' END AS split FROM r
+"""
+
+TRAIN_VAL_TEST_SPLIT_SQL = _RANKED + """
+, h AS (SELECT *, ceil(n * 3 / 10) AS held FROM r)
+SELECT mol_id, CASE WHEN rk < ceil(held / 2) THEN 'test' WHEN rk < held THEN 'val' ELSE 'train' END AS split
+FROM h
+"""
+
+KFOLD_ASSIGN_SQL = _RANKED + """
+, s AS (SELECT *, round_even(n / 5, 0) AS size FROM r)
+SELECT mol_id, (CASE WHEN size = 0 THEN 4 ELSE least(floor(rk / size), 4) END)::INTEGER AS fold FROM s
+"""
+
+KFOLD_ROTATIONS_SQL = "WITH k AS (" + KFOLD_ASSIGN_SQL + """),
+p AS (SELECT a.range::INTEGER AS val_fold, b.range::INTEGER AS test_fold FROM range(5) a, range(5) b WHERE a.range <> b.range)
+SELECT k.mol_id, p.val_fold, p.test_fold,
+  CASE WHEN k.fold = p.val_fold THEN 'val' WHEN k.fold = p.test_fold THEN 'test' ELSE 'train' END AS role
+FROM k, p
+"""

@@ -22,6 +22,10 @@ SQL_CASES = [
     (mo.nearest_molecules_job, mo.NEAREST_MOLECULES_SQL),
     (mo.knn_classify_job, mo.KNN_CLASSIFY_SQL),
     (mo.knn_confusion_matrix_job, mo.KNN_CONFUSION_MATRIX_SQL),
+    (mo.train_test_split_job, mo.TRAIN_TEST_SPLIT_SQL),
+    (mo.train_val_test_split_job, mo.TRAIN_VAL_TEST_SPLIT_SQL),
+    (mo.kfold_assign_job, mo.KFOLD_ASSIGN_SQL),
+    (mo.kfold_rotations_job, mo.KFOLD_ROTATIONS_SQL),
 ]
 
 
