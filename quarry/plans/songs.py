@@ -623,3 +623,29 @@ YEARLY_TRENDS_SQL = _SONGS + """
 SELECT year, avg(tempo) AS avg_tempo, avg(loudness) AS avg_loudness FROM songs
 WHERE year > 0 GROUP BY year ORDER BY year
 """
+
+_LINES = r"""
+WITH raw AS (
+  SELECT 'analysis' AS source, line, regexp_replace(line, '\|+$', '') AS s FROM song_analysis
+  UNION ALL
+  SELECT 'metadata', line, regexp_replace(line, '\|+$', '') FROM song_metadata),
+l AS (SELECT source, line, CASE WHEN s = '' THEN 0 ELSE len(string_split(s, '|')) END AS n_fields,
+             string_split(s, '|') AS f FROM raw),
+t AS (SELECT source, line, n_fields,
+             CASE WHEN source = 'analysis' AND n_fields > 0 THEN f[1]
+                  WHEN source = 'metadata' AND n_fields > 7 THEN f[8] END AS song_id,
+             (source = 'analysis' AND n_fields = 32) OR (source = 'metadata' AND n_fields = 14) AS ok
+      FROM l)
+"""
+
+SONG_LINE_QUARANTINE_SQL = _LINES + """
+, ids AS (SELECT DISTINCT source, song_id FROM t WHERE ok),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, song_id ORDER BY line DESC) AS rn FROM t WHERE ok),
+m AS (SELECT r.*, EXISTS (SELECT 1 FROM ids WHERE ids.source <> r.source AND ids.song_id = r.song_id) AS matched
+      FROM r)
+SELECT source, 'width' AS reason, n_fields::INTEGER AS n_fields, song_id, line FROM t WHERE NOT ok
+UNION ALL
+SELECT source, 'unmatched', n_fields::INTEGER, song_id, line FROM m WHERE NOT matched
+UNION ALL
+SELECT source, 'superseded', n_fields::INTEGER, song_id, line FROM m WHERE matched AND rn > 1
+"""

@@ -109,3 +109,9 @@ def test_repeated_lines_are_regenerated_in_chunks(spark, monkeypatch):
     q = sg.song_line_quarantine(analysis, metadata)
     counts = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
     assert counts == {"superseded": 24, "width": 13}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_matches_sql(spark, scale):
+    d = data_dir(scale)
+    assert_matches(sg.song_line_quarantine(*sg.load_song_lines(spark, d)), d, sg.SONG_LINE_QUARANTINE_SQL)
