@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
+
 #: Space and the control characters from tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -50,3 +52,14 @@ def read_documents(spark, data_dir: str) -> DataFrame:
     from quarry.sources.tables import read_table
 
     return read_table(spark, data_dir, "documents")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read again.
+
+    Cuts lineage, so lost executors cost no recomputation, and lets Spark see
+    the real size before it plans a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
