@@ -17,6 +17,7 @@ from quarry.llm.expressions import (
     lower_ascii,
     read_documents,
     split_words,
+    staged,
     text_key,
     text_or_empty,
 )
@@ -117,12 +118,13 @@ def match_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text")).select(
         "doc_id", text_key(F.col("text")).alias("key"), _words(F.col("text")).alias("words")
     )
-    stretches = (
+    stretches = staged(
         texts.select("key", F.explode(_fingerprints(F.col("words"))).alias("p"))
         .select("key", "p.*")
         .join(broadcast_if_small(cut_lineage(prints)), "print")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("at"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("at")),
+        "benchmark-stretches",
     )
     near = F.flatten(F.transform("at", lambda s: F.sequence(s["first"], s["last"])))
     places = _window_places(texts.join(stretches, "key").withColumn("starts", near), WINDOW)
@@ -157,7 +159,9 @@ def match_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("ids"))
     )
-    per_text = starts.select("key", covered.alias("n_hit")).join(found, "key")
+    per_text = staged(
+        starts.select("key", covered.alias("n_hit")).join(found, "key"), "benchmark-hits"
+    )
     none = F.array().cast("array<string>")
     return (
         texts.select("doc_id", "key", F.size("words").cast("long").alias("n_words"))

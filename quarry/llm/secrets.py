@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.expressions import let, read_documents, text_key, text_or_empty
+from quarry.llm.expressions import let, read_documents, staged, text_key, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -215,7 +215,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = {kind: q for kind, q in queries.items() if q is not True}
     if indexed:
-        candidates = candidate_rules(texts, indexed)
+        candidates = staged(candidate_rules(texts, indexed), "secret-candidates")
         texts = texts.withColumn("key", text_key(F.col("text"))).join(candidates, "key", "left")
     else:
         texts = texts.withColumn("kinds", F.array().cast("array<string>"))
