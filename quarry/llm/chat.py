@@ -26,6 +26,8 @@ from quarry.session import arrow_tasks
 TOKENIZER = "byte_bpe_50k.json"
 #: Turns under the loss mask.
 TRAINED_ROLE = "assistant"
+#: Turns encoded in one call, which bounds a task's memory.
+TURNS_AT_ONCE = 500
 
 # Strings with which chat templates, this one among them, mark turns.
 _MARK = r"(?=/?s>|/?INST\]|/?SYS>|\|)"
@@ -83,9 +85,9 @@ def conversation_paths(turns: DataFrame) -> DataFrame:
 def _encode_nodes(tokenizer) -> callable:
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = tokenizer.value
-        for frame in frames:
+        for frame in (f[i : i + TURNS_AT_ONCE] for f in frames for i in range(0, len(f), TURNS_AT_ONCE)):
             parts = [p for r, t in zip(frame["role"], frame["text"]) for p in format_turn(r, t)]
-            ids = [e.ids for e in own.encode_batch(parts, add_special_tokens=False)]
+            ids = [e.ids for e in own.encode_batch_fast(parts, add_special_tokens=False)]
             out = frame[["node", "path"]].copy()
             out["tokens"] = [a + b + c for a, b, c in zip(ids[::3], ids[1::3], ids[2::3])]
             trained = (frame["role"] == TRAINED_ROLE).to_numpy()
@@ -113,14 +115,12 @@ def build_tree(paths: DataFrame, tokenizer_path: str) -> DataFrame:
         F.col("t.turns.text").alias("text"),
     )
     nodes = turns.groupBy("node").agg(*[F.first(c).alias(c) for c in ("path", "role", "text")])
-    encoded = arrow_tasks(nodes).mapInPandas(
+    # Parents sort before their children and a subtree stays together: depth-first order.
+    encoded = arrow_tasks(nodes.repartitionByRange("path")).mapInPandas(
         _encode_nodes(shared_tokenizer(paths.sparkSession, tokenizer_path)),
         "node string, path array<string>, tokens array<int>, loss_from int, loss_to int",
     )
-    # Parents sort before their children and a subtree stays together: depth-first order.
-    stretch = staged(
-        encoded.repartitionByRange("path").withColumn("stretch", F.spark_partition_id()), "chat-nodes"
-    )
+    stretch = staged(encoded.withColumn("stretch", F.spark_partition_id()), "chat-nodes")
     size = F.size("tokens").cast("long")
     totals = stretch.groupBy("stretch").agg(F.sum(size).alias("total"))
     before = totals.select(  # one row per partition

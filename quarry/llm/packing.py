@@ -13,9 +13,9 @@ packed again together, until one block is left.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,55 +42,71 @@ POPULATION = 4
 REOPENED = 3
 
 #: Words whose tokens a task keeps for reuse; beyond that it starts afresh.
-KEPT_WORDS = 500_000
-_WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([,.;:!?|#$%&*]+)")
+KEPT_WORDS = 800_000
+#: Text that is tokenized at once.
+SLICE_BYTES = 12 << 20
+_CLOSING_MARKS = r"([a-z])([,.;:!?#$%&*]+)(\s|$)"
 
 
 class WordTokens:
     """Token ids of words between blanks, encoded once per distinct word.
 
-    The tokenizer never joins characters across a blank, nor letters with the
-    marks after them, so a text's ids are those of its parts in a row.
+    The tokenizer never joins characters across a blank, so a text's ids are
+    those of its words in a row.
     """
 
     def __init__(self, tokenizer):
-        self._tokenizer, self._known = tokenizer, {}
-
-    def ids(self, words: list[str]) -> list[np.ndarray]:
-        if len(self._known) > KEPT_WORDS:
-            self._known.clear()
-        known, parts = self._known, []
-        for word in words:
-            if word in known:
-                parts.append((word,))
-            elif word.isascii() and word.isalpha():
-                parts.append((word.lower(),))
-            else:
-                found = _WORD_AND_MARKS.fullmatch(word)
-                parts.append((found[1].lower(), found[2]) if found else (word,))
-        new = list({p for part in parts for p in part if p not in known})
-        for word, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, dtype=np.uint32)
-        return [known[p[0]] if len(p) == 1 else np.concatenate([known[x] for x in p]) for p in parts]
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self.ids = np.array([END_TOKEN], dtype=np.uint32)
+        self.ends = np.array([0, 1])  # word n has the ids from ends[n] to ends[n + 1]
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """A number for each word, counted from 1; number 0 stands for the closing token."""
+        if len(self._numbers) > KEPT_WORDS:
+            self._forget()
+        known = self._numbers
+        missing = [w for w in words if w not in known]
+        if missing:
+            self._learn(missing)
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        first = len(self.ends) - 1
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self._numbers.update(zip(words, range(first, first + len(words))))
+
+
+def _separate(texts: pa.Array) -> pa.Array:
+    """Lower-case the texts and set off marks that end a word, which changes no token.
+
+    Fewer distinct words are left to encode. Texts that may name a special token
+    stay as they are, since those names are matched with their case.
+    """
+    if pc.any(pc.match_substring(texts, "<|")).as_py():
+        return texts
+    return pc.replace_substring_regex(pc.ascii_lower(texts), _CLOSING_MARKS, r"\1 \2\3")
 
 
 def text_tokens(texts: pa.Array, words: WordTokens) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in a row, each text closed by ``END_TOKEN``, and their bounds."""
-    lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    # take() copies, because lower-casing a slice reads from the wrong place.
+    whole = texts.take(pa.array(np.arange(len(texts)))).cast(pa.large_string()).fill_null("")
+    lists = pc.ascii_split_whitespace(_separate(whole))
     per_text = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = lists.flatten().dictionary_encode()
-    if isinstance(coded, pa.ChunkedArray):
-        coded = coded.combine_chunks()
-    own = words.ids(coded.dictionary.to_pylist())
-    own.append(np.array([END_TOKEN], dtype=np.uint32))
-    sizes = np.array([len(x) for x in own])
-    # Word codes with the closing token's code after each text.
+    numbers = words.numbers(coded.dictionary.to_pylist())
     closes = np.cumsum(per_text)
-    codes = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), closes, len(own) - 1)
-    begins = np.cumsum(sizes) - sizes
-    lengths = sizes[codes]
+    codes = np.insert(numbers[coded.indices.to_numpy(zero_copy_only=False)], closes, 0)
+    begins, lengths = words.ends[codes], np.diff(words.ends)[codes]
     ends = np.cumsum(lengths)
-    ids = np.concatenate(own)[np.repeat(begins[codes] - (ends - lengths), lengths) + np.arange(ends[-1])]
+    ids = words.ids[np.repeat(begins - (ends - lengths), lengths) + np.arange(ends[-1])]
     bounds = np.concatenate([[0], ends[closes + np.arange(len(closes))]])
     return ids, bounds
 
@@ -106,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, with_tokens: bool = False
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _task_words(tokenizer)
         for batch in batches:
-            for begin, end in slices(text_bytes(batch.column("text"))[1]):
+            for begin, end in slices(text_bytes(batch.column("text"))[1], SLICE_BYTES):
                 part = batch.slice(begin, end - begin)
                 ids, bounds = text_tokens(part.column("text"), words)
                 rows, piece, first, stop = [], [], [], []
