@@ -82,11 +82,12 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("key").take(pa.array(text + begin)),
                     pa.array(first - low),
                     pa.array(last - low),
+                    pa.array(place - low),
                     pa.array(right, mask=~after),
                     pa.array(left, mask=~before),
                     pa.array(range_hash(sums, first, last + SPAN).view(np.int64)),
                 ],
-                ["key", "first", "last", "right", "left", "all"],
+                ["key", "first", "last", "place", "right", "left", "all"],
             )
 
 
@@ -159,22 +160,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Copies of a whole text repeat all of it; one of them stands for all below.
     copies = staged(texts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeats-copies")
     places = texts.where(F.octet_length("text") >= SPAN).select("key", "text").mapInArrow(
-        _places, f"{_KEY}, first long, last long, right long, left long, all long"
+        _places, f"{_KEY}, first long, last long, place long, right long, left long, all long"
     )
-    once = staged(places.groupBy("key", "first", "last", "right", "left", "all").count().drop("count"), "repeats-places")
+    once = staged(places.groupBy("key", "first", "last", "place", "right", "left", "all").count().drop("count"), "repeats-places")
     # A stretch reaches HALF bytes to one side of its place at least.
     ranked = once
     for column in ("right", "left", "all"):
         ranked = ranked.join(_repeated(once, column, f"same_{column}"), column, "left")
     ranked = staged(
         ranked.where("same_right or same_left")
-        .select("key", "first", "last", "right", "left", "all", F.coalesce("same_all", F.lit(False)).alias("whole")),
+        .select(
+            "key",
+            # Stretches whose own half is unique cannot repeat.
+            F.when(F.col("same_all") | F.col("same_left"), F.col("first"))
+            .otherwise(F.greatest("first", F.col("place") - HALF))
+            .alias("first"),
+            F.when(F.col("same_all") | F.col("same_right"), F.col("last"))
+            .otherwise(F.least("last", F.col("place") + (SEED - HALF)))
+            .alias("last"),
+            "all",
+            F.coalesce("same_all", F.lit(False)).alias("whole"),
+        )
+        .where("first <= last"),
         "repeats-ranked",
     )
     whole = ranked.where("whole")
     # Of runs that repeat as a whole, one of each kind is compared with the others.
-    sample = whole.groupBy("all").agg(F.min_by(F.struct("key", "first", "last", "right", "left"), F.struct("key", "first")).alias("r"))
-    part = ranked.where("not whole").select("key", "first", "last", "right", "left")
+    sample = whole.groupBy("all").agg(F.min_by(F.struct("key", "first", "last"), F.struct("key", "first")).alias("r"))
+    part = ranked.where("not whole").select("key", "first", "last")
     open_runs = part.unionByName(sample.select("r.*"))
     runs = F.collect_list(F.struct("first", "last")).alias("runs")
     compared = staged(open_runs.groupBy("key").agg(runs), "repeats-open")

@@ -32,6 +32,7 @@ from quarry.llm.hashing import (
     text_bytes,
     word_bounds,
 )
+from quarry.operators.joins import broadcast_if_small
 from quarry.session import arrow_tasks
 
 SHINGLE_WORDS = 5
@@ -42,6 +43,10 @@ BANDS, BAND_ROWS = 50, 4
 BLOCK_SETS = 512
 BITS = 2048
 FANOUT = 8
+#: Node pairs opened at once.
+PORTION = 2048
+#: Rows up to which the keys of bands and groups are broadcast; 16 bytes each.
+MAX_BROADCAST = 1_000_000
 
 _MULTIPLIERS = np.random.default_rng(75).integers(1, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 _BLANK = byte_set(BLANK_BYTES)
@@ -159,18 +164,28 @@ class SignatureTree:
         most = np.bitwise_count(maps[a] & maps[b]).sum(axis=1) + np.minimum(slack[a], slack[b])
         return fits & ((100 + threshold) * most >= threshold * (low[a] + low[b]))
 
-    def pairs(self, threshold: int = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
-        """Document pairs (a < b) left by following node pairs from the root down."""
-        a = b = np.zeros(1, dtype=np.int64)
-        for level in range(len(self.levels) - 2, -1, -1):
-            child = np.arange(FANOUT)
-            a = (a[:, None, None] * FANOUT + child[None, :, None] + 0 * child[None, None, :]).ravel()
-            b = (b[:, None, None] * FANOUT + 0 * child[None, :, None] + child[None, None, :]).ravel()
-            real = (a <= b if level else a < b) & (b < len(self.levels[level][0]))
+    def pairs(self, threshold: int = THRESHOLD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Document pairs (a < b) left by following node pairs from the root down.
+
+        Pairs come in portions, so memory stays bounded however many there are.
+        """
+        child = np.arange(FANOUT)
+        open_pairs = [(len(self.levels) - 1, np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))]
+        while open_pairs:
+            level, a, b = open_pairs.pop()
+            if level == 0:
+                yield a[a < b], b[a < b]
+                continue
+            if len(a) > PORTION:
+                open_pairs.append((level, a[PORTION:], b[PORTION:]))
+                a, b = a[:PORTION], b[:PORTION]
+            level -= 1
+            a = np.repeat(a, FANOUT**2) * FANOUT + np.tile(np.repeat(child, FANOUT), len(a))
+            b = np.repeat(b, FANOUT**2) * FANOUT + np.tile(np.tile(child, FANOUT), len(b))
+            real = (a <= b) & (b < len(self.levels[level][0]))
             a, b = a[real], b[real]
             keep = self._possible(level, a, b, threshold)
-            a, b = a[keep], b[keep]
-        return a[a < b], b[a < b]
+            open_pairs.append((level, a[keep], b[keep]))
 
 
 def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple[int, int]]:
@@ -180,18 +195,20 @@ def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple
     every document, one pair that could still join two components.
     """
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-    a, b = SignatureTree([sets[i] for i in order]).pairs(threshold)
     part, links = np.arange(len(sets)), []
-    while len(a):
-        _, one = np.unique(b, return_index=True)
-        for i, j in zip(a[one].tolist(), b[one].tolist()):
-            if part[i] != part[j] and similar(sets[order[i]], sets[order[j]], threshold):
-                links.append((order[i], order[j]))
-                part[part == part[j]] = part[i]
-        left = np.ones(len(a), dtype=bool)
-        left[one] = False
-        left &= part[a] != part[b]
-        a, b = a[left], b[left]
+    for a, b in SignatureTree([sets[i] for i in order]).pairs(threshold):
+        apart = part[a] != part[b]
+        a, b = a[apart], b[apart]
+        while len(a):
+            _, one = np.unique(b, return_index=True)
+            for i, j in zip(a[one].tolist(), b[one].tolist()):
+                if part[i] != part[j] and similar(sets[order[i]], sets[order[j]], threshold):
+                    links.append((order[i], order[j]))
+                    part[part == part[j]] = part[i]
+            left = np.ones(len(a), dtype=bool)
+            left[one] = False
+            left &= part[a] != part[b]
+            a, b = a[left], b[left]
     return links
 
 
@@ -240,32 +257,43 @@ def link_sets(sets: DataFrame) -> DataFrame:
     component meet every block. So no pair that shares a band is left out,
     whatever the size of its group.
     """
-    rows = sets.where("node is not null").select("node", F.explode("bands").alias("band"))
-    bands = rows.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("other"))
+    # Bands are matched by 64 bits of the key: a chance match only adds a comparison.
+    short = F.xxhash64("node").alias("short")
+    rows = sets.where("node is not null").select(short, F.explode("bands").alias("band"))
+    bands = rows.groupBy("band").agg(F.min("short").alias("pivot"), F.max("short").alias("other"))
     shared = staged(bands.where("pivot <> other").select("band", "pivot"), "similar-bands")
-    groups = staged(rows.join(shared, "band").select("pivot", "node").distinct(), "similar-groups")
+    pairs = staged(
+        rows.join(broadcast_if_small(shared, MAX_BROADCAST), "band").select("pivot", "short").distinct(),
+        "similar-pairs",
+    )
+    wanted = staged(pairs.select("short").distinct(), "similar-wanted")
     tokens = staged(
-        sets.join(groups.select("node").distinct(), "node", "left_semi")
-        .groupBy("node")
+        sets.where("node is not null")
+        .withColumn("short", short)
+        .join(broadcast_if_small(wanted, MAX_BROADCAST), "short")
+        .groupBy("node", "short")
         .agg(F.first("tokens").alias("tokens")),
         "similar-tokens",
     )
+    groups = staged(pairs.join(tokens.select("short", "node"), "short"), "similar-groups")
+    pivot_nodes = groups.where("pivot = short").select("pivot", "node")
+    tokens = tokens.drop("short")
 
     def with_pivots(members: DataFrame) -> DataFrame:
-        pivots = members.select("pivot", "block", F.col("pivot").alias("node"))
+        pivots = members.select("pivot", "block").distinct().join(pivot_nodes, "pivot")
         return members.select("pivot", "block", "node").unionByName(pivots).distinct()
 
     sizes = groups.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     sizes = staged(sizes, "similar-sizes")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
-    first = groups.groupBy("node").agg(F.min("pivot").alias("pivot")).where("pivot <> node")
+    first = groups.groupBy("node").agg(F.min("pivot").alias("pivot"))
     links = _solve_blocks(with_pivots(first.join(sizes, "pivot").select("pivot", block, "node")), tokens)
     roots = staged(connected_components(links), "similar-roots")
 
     named = groups.join(roots, "node", "left").select(
-        "pivot", "node", F.coalesce("root", "node").alias("root")
+        "pivot", "short", "node", F.coalesce("root", "node").alias("root")
     )
-    of_pivot = named.where("pivot = node").select("pivot", F.col("root").alias("own"))
+    of_pivot = named.where("pivot = short").groupBy("pivot").agg(F.min("root").alias("own"))
     named = staged(named.join(of_pivot, "pivot"), "similar-named")
     open_groups = staged(named.where("root <> own").select("pivot").distinct().join(sizes, "pivot"), "similar-open")
     members = named.join(open_groups, "pivot")
