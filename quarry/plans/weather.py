@@ -397,7 +397,7 @@ def ridge_alpha_sweep_job(spark, data_dir):
 
 
 def outlier_influence_job(spark, data_dir):
-    return outlier_influence(_rows(spark, data_dir, ["tave"]))
+    return outlier_influence(_rows(spark, data_dir))
 
 
 # ------------------------------------------------- DuckDB statements of the reports
@@ -468,7 +468,9 @@ SELECT med AS median, avg(abs(target_tave - med)) AS mae_test, count(*) AS n_tes
 FROM f, m WHERE obs_date >= DATE '2024-01-01' GROUP BY med
 """
 
-OUTLIER_INFLUENCE_SQL = _FORECAST.format(filled="tave IS NOT NULL") + """
+OUTLIER_INFLUENCE_SQL = _FORECAST.format(
+    filled=" AND ".join(f"{c} IS NOT NULL" for c in FORECAST_INPUTS)
+) + """
 t AS (SELECT * FROM f WHERE obs_date < DATE '2024-01-01'),
 e AS (SELECT station_id AS s, obs_date AS d FROM t ORDER BY station_id, obs_date LIMIT 1),
 x AS (SELECT t.*, CASE WHEN t.station_id = e.s AND t.obs_date = e.d THEN tave + 100 ELSE tave END AS x2

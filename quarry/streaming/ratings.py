@@ -18,13 +18,15 @@ from quarry.session import scratch_path
 
 
 def rating_stream(spark: SparkSession, folder: str, file_glob: str = "ratings*.parquet", files_per_batch: int = 1):
-    """A stream over the rating files of ``folder``, a few files per micro-batch."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    """A stream over the rating tables of ``folder``, a few files per micro-batch.
+
+    A table may be a single file or a folder of part files; the pattern in the
+    path matches either.
+    """
+    tables = f"{folder.rstrip('/')}/{file_glob}"
+    schema = spark.read.parquet(tables).schema
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(tables)
     )
 
 
