@@ -21,17 +21,22 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return staged(out.where("a <> b").distinct(), "component-edges")
 
 
+def _mark(edges: DataFrame) -> tuple:
+    """Count and order-free sum of the edges; equal marks mean equal tables."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``root``) for each node of ``edges`` (``a``, ``b``) but the roots themselves.
 
     The root is the component's smallest node. Each round shortens every path,
-    so the number of rounds grows with the logarithm of the longest one.
+    so the number of rounds grows with the logarithm of the longest one. Edges
+    that already lead to the smallest node are confirmed in a single round.
     """
-    now = staged(edges.select("a", "b").where("a <> b").distinct(), "component-edges")
-    state = None
-    while True:
+    ordered = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    now = staged(ordered.distinct(), "component-edges")
+    before, state = None, _mark(now)
+    while state != before:
         now = _star(_star(now, large=True), large=False)
-        mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == state:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = mark
+        before, state = state, _mark(now)
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root"))

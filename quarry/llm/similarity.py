@@ -189,13 +189,13 @@ class SignatureTree:
 
 
 def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple[int, int]]:
-    """Links that join all documents connected through similar pairs.
+    """(document, first of its component) for documents connected through similar pairs.
 
     Pairs inside one component are not compared again: each pass compares, for
     every document, one pair that could still join two components.
     """
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-    part, links = np.arange(len(sets)), []
+    part = np.arange(len(sets))
     for a, b in SignatureTree([sets[i] for i in order]).pairs(threshold):
         apart = part[a] != part[b]
         a, b = a[apart], b[apart]
@@ -203,13 +203,14 @@ def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple
             _, one = np.unique(b, return_index=True)
             for i, j in zip(a[one].tolist(), b[one].tolist()):
                 if part[i] != part[j] and similar(sets[order[i]], sets[order[j]], threshold):
-                    links.append((order[i], order[j]))
                     part[part == part[j]] = part[i]
             left = np.ones(len(a), dtype=bool)
             left[one] = False
             left &= part[a] != part[b]
             a, b = a[left], b[left]
-    return links
+    first: dict[int, int] = {}
+    of_set = sorted(zip(order, part.tolist()))
+    return [(i, first[p]) for i, p in of_set if first.setdefault(p, i) != i]
 
 
 def _block_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -217,7 +218,7 @@ def _block_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def solve(nodes: list, tokens: list) -> pd.DataFrame:
         own = dict(zip(nodes, tokens))
-        names = list(own)
+        names = sorted(own)
         if len(names) < 2:
             return pd.DataFrame({"a": [], "b": []})
         sets = [np.sort(np.frombuffer(own[n], np.uint32)) for n in names]
@@ -301,7 +302,9 @@ def link_sets(sets: DataFrame) -> DataFrame:
     again = members.where("root = own").select("pivot", block, "node")
     again = again.unionByName(members.where("root <> own").select("pivot", everywhere, "node"))
     more = _solve_blocks(with_pivots(again), tokens)
-    return connected_components(links.unionByName(more))
+    if more.isEmpty():
+        return roots
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
