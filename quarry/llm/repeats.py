@@ -3,8 +3,9 @@
 The method is prefix doubling over a sparse set of suffixes. Each stretch of
 ``SPAN`` bytes picks the place in it with the smallest hash, so two equal
 stretches pick the same place. Spark ranks these places by the bytes around
-them at growing lengths and drops those whose rank is unique. Only stretches
-around the places left are compared in full.
+them at growing lengths and drops those whose rank is unique. The stretches
+around the places left are compared in cells first, and one by one only in
+cells that repeat in part.
 
 Ranks are hashes of byte ranges: equal strings, and no others for all
 practical purposes, have equal ranks on every executor.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from quarry.session import arrow_tasks
 SPAN = 400
 #: Length of the strings whose hash picks a place, and of the half that is ranked next.
 SEED, HALF = 32, 200
+#: How far before its picked place a stretch can start, and how many starts are compared at once.
+REACH, CELL = SPAN - SEED, 16
 SLICE_BYTES = 2 << 20
 
 _KEY = "key struct<a: bigint, b: bigint>"
@@ -91,41 +95,63 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rank of every whole stretch in the given runs of each text."""
-    for batch in batches:
-        runs = batch.column("runs").to_pylist()
-        for row in range(batch.num_rows):
-            data, _ = text_bytes(batch.column("text").slice(row, 1))
-            start = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs[row]]))
-            ranks = range_hash(running_hash(data), start, start + SPAN)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("key").take(pa.array(np.full(len(start), row))),
-                    pa.array(start),
-                    pa.array(ranks.view(np.int64)),
-                ],
-                ["key", "start", "rank"],
-            )
+def _cells(width: int) -> callable:
+    """Cut runs of stretches into cells of ``width`` starts, counted from the picked place.
+
+    Equal stretches lie in cells of the same number. ``core`` ranks the bytes that all
+    stretches of a cell share, ``whole`` those that any of them covers.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("text"))
+            for begin, end in slices(bounds, SLICE_BYTES):
+                sums = running_hash(data[bounds[begin] : bounds[end]])
+                runs = batch.column("runs").slice(begin, end - begin)
+                text = np.repeat(np.arange(begin, end), pc.list_value_length(runs).to_numpy(zero_copy_only=False))
+                place, low, high = (column.to_numpy() for column in runs.flatten().flatten())
+                number = (low + REACH) // width
+                count = (high + REACH) // width - number + 1
+                run = np.repeat(np.arange(len(place)), count)
+                number = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + number[run]
+                text, place, low, high = text[run], place[run], low[run], high[run]
+                left = number * width - REACH
+                right = np.minimum(left + width - 1, 0)
+                begins, ends = bounds[text] - bounds[begin], bounds[text + 1] - bounds[begin]
+                first, last = begins + place + left, begins + place + right
+                inside = (first >= begins) & (last + SPAN <= ends)
+                whole = range_hash(sums, np.maximum(first, begins), np.minimum(last + SPAN, ends))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("key").take(pa.array(text)),
+                        pa.array(place),
+                        pa.array(np.maximum(low, left)),
+                        pa.array(np.minimum(high, right)),
+                        pa.array(left),
+                        pa.array(right),
+                        pa.array(range_hash(sums, last, first + SPAN).view(np.int64)),
+                        pa.array(whole.view(np.int64), mask=~inside),
+                    ],
+                    ["key", "place", "low", "high", "left", "right", "core", "whole"],
+                )
+
+    return cut
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated bytes, and what was removed."""
     for batch in batches:
         out = []
-        runs, starts = batch.column("runs").to_pylist(), batch.column("starts").to_pylist()
-        copied = batch.column("copied").to_pylist()
+        runs, copied = batch.column("runs"), batch.column("copied").to_pylist()
         for row in range(batch.num_rows):
             data, _ = text_bytes(batch.column("text").slice(row, 1))
             edge = np.zeros(len(data) + 1, dtype=np.int64)
-            spans = [(r["first"], r["last"] + SPAN) for r in runs[row] or ()]
-            spans += [(s, s + SPAN) for s in starts[row] or ()]
             if copied[row] and len(data) >= SPAN:
-                spans = [(0, len(data))]
-            if spans:
-                begin, end = np.array(spans).T
-                np.add.at(edge, begin, 1)
-                np.add.at(edge, end, -1)
+                edge[0] = 1
+            elif runs[row].is_valid:
+                first, last = (column.to_numpy() for column in runs[row].values.flatten())
+                np.add.at(edge, first, 1)
+                np.add.at(edge, last + SPAN, -1)
             gone = np.cumsum(edge[:-1]) > 0
             turns = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
             out.append((len(data), int(gone.sum()), turns.reshape(-1, 2).tolist(), data[~gone].tobytes()))
@@ -147,6 +173,35 @@ def _repeated(df: DataFrame, column: str, name: str) -> DataFrame:
     return staged(counts.where("n > 1").select(column, F.lit(True).alias(name)), "repeats-ranks")
 
 
+def _repeated_cells(cells: DataFrame, column: str, name: str) -> DataFrame:
+    """Like ``_repeated``, but cells of two places that cover the same bytes count once."""
+    spot = F.xxhash64("key", F.col("place") + F.col("left"))
+    spots = cells.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(spot).alias("one"), F.max(spot).alias("other"))
+    return staged(spots.where("one <> other").select(column, F.lit(True).alias(name)), "repeats-ranks")
+
+
+def _compare(texts: DataFrame, open_runs: DataFrame, width: int) -> DataFrame:
+    """The cells of ``open_runs`` (``key``, ``place``, ``low``, ``high``) that may repeat.
+
+    ``same_whole`` marks those all of whose stretches do.
+    """
+    runs = staged(
+        open_runs.groupBy("key").agg(F.collect_list(F.struct("place", "low", "high")).alias("runs")), "repeats-open"
+    )
+    cells = staged(
+        texts.join(runs, "key")
+        .dropDuplicates(["key"])
+        .select("key", "text", "runs")
+        .mapInArrow(
+            _cells(width),
+            f"{_KEY}, place long, low long, high long, left long, right long, core long, whole long",
+        ),
+        "repeats-cells",
+    )
+    whole = cells.join(_repeated_cells(cells, "whole", "same_whole"), "whole", "left" if width > 1 else "inner")
+    return whole.join(_repeated_cells(cells, "core", "same_core"), "core") if width > 1 else whole
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte that lies in a ``SPAN``-byte string found at two places or more.
 
@@ -178,36 +233,42 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             F.when(F.col("same_all") | F.col("same_right"), F.col("last"))
             .otherwise(F.least("last", F.col("place") + (SEED - HALF)))
             .alias("last"),
+            "place",
             "all",
             F.coalesce("same_all", F.lit(False)).alias("whole"),
         )
         .where("first <= last"),
         "repeats-ranked",
     )
-    whole = ranked.where("whole")
     # Of runs that repeat as a whole, one of each kind is compared with the others.
-    sample = whole.groupBy("all").agg(F.min_by(F.struct("key", "first", "last"), F.struct("key", "first")).alias("r"))
-    part = ranked.where("not whole").select("key", "first", "last")
-    open_runs = part.unionByName(sample.select("r.*"))
-    runs = F.collect_list(F.struct("first", "last")).alias("runs")
-    compared = staged(open_runs.groupBy("key").agg(runs), "repeats-open")
-    ranks = staged(
-        texts.select("key", "text")
-        .join(compared, "key")
-        .dropDuplicates(["key"])
-        .mapInArrow(_stretches, f"{_KEY}, start long, rank long"),
-        "repeats-stretches",
+    whole = ranked.where("whole")
+    place = F.struct("key", "place", "first", "last")
+    open_runs = (
+        ranked.where("not whole")
+        .select("key", "place", "first", "last")
+        .unionByName(whole.groupBy("all").agg(F.min(place).alias("r")).select("r.*"))
+        .select("key", "place", (F.col("first") - F.col("place")).alias("low"), (F.col("last") - F.col("place")).alias("high"))
+    )
+    cells = staged(_compare(texts, open_runs, CELL), "repeats-compared")
+    # So it is with cells; those that repeat in part are compared stretch by stretch.
+    place = F.struct("key", "place", F.col("left").alias("low"), F.col("right").alias("high"))
+    open_cells = (
+        cells.where("same_whole is null")
+        .select("key", "place", "low", "high")
+        .unionByName(cells.where("same_whole").groupBy("whole").agg(F.min(place).alias("r")).select("r.*"))
     )
-    starts = ranks.join(_repeated(ranks, "rank", "same"), "rank").groupBy("key")
+    found = whole.select("key", "first", "last")
+    for same in (cells.where("same_whole"), _compare(texts, open_cells, 1)):
+        found = found.unionByName(same.selectExpr("key", "place + left as first", "place + right as last"))
     found = (
-        starts.agg(F.collect_set("start").alias("starts"))
-        .join(whole.groupBy("key").agg(runs), "key", "full")
+        found.groupBy("key")
+        .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
         .join(copies.select("key", F.lit(True).alias("copied")), "key", "full")
     )
     kind = dict(docs.dtypes)["doc_id"]
     return (
         texts.join(staged(found, "repeats-found"), "key", "left")
-        .select("doc_id", "text", "runs", "starts", "copied")
+        .select("doc_id", "text", "runs", "copied")
         .mapInArrow(
             _cut, f"doc_id {kind}, n_bytes long, n_removed long, spans array<array<long>>, kept binary"
         )
