@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -45,6 +46,8 @@ REOPENED = 3
 KEPT_WORDS = 800_000
 #: Text that is tokenized at once.
 SLICE_BYTES = 12 << 20
+#: Words are encoded in rows of so many, with this mark between them.
+ROW_WORDS, MARK = 1000, "\x01"
 _CLOSING_MARKS = r"([a-z])([,.;:!?#$%&*]+)(\s|$)"
 
 
@@ -75,12 +78,29 @@ class WordTokens:
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Encode words in long rows, set apart by a mark that has a token of its own."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        # Words that hold the mark themselves, or the name of a special token, go alone.
+        alone = [w for w in words if MARK in w or "<|" in w]
+        if alone:
+            apart = set(alone)
+            words = [w for w in words if w not in apart]
+        rows = [words[i : i + ROW_WORDS] for i in range(0, len(words), ROW_WORDS)]
+        mark = encode([MARK])[0].ids
+        if len(mark) != 1:
+            raise ValueError("the tokenizer has no single token for the mark between words")
+        found = [np.array(e.ids, np.uint32) for e in encode([f" {MARK} ".join([*row, ""]) for row in rows])]
+        marked = np.concatenate([np.zeros(0, np.uint32), *found])
+        closes = np.flatnonzero(marked == mark[0])
+        sizes = np.diff(closes, prepend=-1) - 1
+        single = [e.ids for e in encode(alone)]
+        sizes = np.concatenate([sizes, np.fromiter(map(len, single), np.int64, len(single))])
         first = len(self.ends) - 1
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ids = np.concatenate(
+            [self.ids, np.delete(marked, closes), np.fromiter(chain.from_iterable(single), np.uint32)]
+        )
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self._numbers.update(zip(words, range(first, first + len(words))))
+        self._numbers.update(zip(chain(words, alone), range(first, first + len(sizes))))
 
 
 def _separate(texts: pa.Array) -> pa.Array:
