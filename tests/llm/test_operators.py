@@ -175,6 +175,19 @@ def test_language_model_is_a_distribution_and_beats_frequencies(spark):
     assert sum(r["score"] for r in rows) > 1.05 * sum(r["base_score"] for r in rows)
 
 
+def test_unseen_words_are_scored_by_their_spelling(spark):
+    from pyspark.sql import functions as F
+
+    # Made up for the test: words that no training text holds, like its words or unlike them.
+    unseen = ["badbedbid " * 20, "zqxjzqvw " * 20, "zqxjzqvw" * 100]
+    docs = table(spark, [prose(60), *unseen, *[prose(60) for _ in range(60)]])
+    rows = by_id(language_model.score_texts(docs, F.col("doc_id") < 4))
+    assert rows[0]["score"] / 61 > rows[1]["score"] / 21 > rows[2]["score"] / 21
+    assert -np.inf < rows[3]["score"] < -300
+    nothing = by_id(language_model.score_texts(docs, F.lit(True)))
+    assert nothing[3]["score"] == pytest.approx(-(801 + 2) * np.log10(256), rel=1e-4)
+
+
 def test_ordinal_model_recovers_grades(spark):
     texts = [prose(20) + " awful" * (i % 3 > 0) + " dreadful" * (i % 3 > 1) for i in range(300)]
     docs = table(spark, [*texts, None])
