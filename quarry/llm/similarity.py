@@ -41,6 +41,8 @@ THRESHOLD = 75
 BANDS, BAND_ROWS = 50, 4
 #: Documents compared in one task at a time. Larger groups are split, see ``link_sets``.
 BLOCK_SETS = 512
+#: What blocks hold of each member besides its tokens.
+MEMBER = ("node", "root", "side")
 BITS = 2048
 FANOUT = 8
 #: Node pairs opened at once.
@@ -188,16 +190,24 @@ class SignatureTree:
             open_pairs.append((level, a[keep], b[keep]))
 
 
-def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple[int, int]]:
+def tree_links(
+    sets: list[np.ndarray],
+    threshold: int = THRESHOLD,
+    known: np.ndarray | None = None,
+    side: np.ndarray | None = None,
+) -> list[tuple[int, int]]:
     """(document, first of its component) for documents connected through similar pairs.
 
     Pairs inside one component are not compared again: each pass compares, for
-    every document, one pair that could still join two components.
+    every document, one pair that could still join two components. ``known``
+    numbers the components found before. Documents on the same ``side`` are not
+    compared, unless it is 0.
     """
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-    part = np.arange(len(sets))
+    part = np.arange(len(sets)) if known is None else known[order]
+    side = np.zeros(len(sets), dtype=np.int64) if side is None else side[order]
     for a, b in SignatureTree([sets[i] for i in order]).pairs(threshold):
-        apart = part[a] != part[b]
+        apart = (part[a] != part[b]) & ((side[a] == 0) | (side[a] != side[b]))
         a, b = a[apart], b[apart]
         while len(a):
             _, one = np.unique(b, return_index=True)
@@ -216,47 +226,79 @@ def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple
 def _block_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links within each block; a block's rows come one after the other."""
 
-    def solve(nodes: list, tokens: list) -> pd.DataFrame:
-        own = dict(zip(nodes, tokens))
+    def solve(rows: list) -> pd.DataFrame:
+        own = {node: rest for node, *rest in rows}
         names = sorted(own)
         if len(names) < 2:
             return pd.DataFrame({"a": [], "b": []})
-        sets = [np.sort(np.frombuffer(own[n], np.uint32)) for n in names]
-        links = tree_links(sets)
-        return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]})
-
-    current, nodes, tokens = None, [], []
+        tokens, roots, side = zip(*[own[n] for n in names])
+        sets = [np.sort(np.frombuffer(t, np.uint32)) for t in tokens]
+        number = {root: k for k, root in enumerate(dict.fromkeys(roots))}
+        links = tree_links(sets, known=np.array([number[root] for root in roots]), side=np.array(side))
+        new = sorted({(roots[i], roots[j]) for i, j in links if roots[i] != roots[j]})
+        return pd.DataFrame({"a": [a for a, _ in new], "b": [b for _, b in new]})
+
+    current, rows = None, []
     for frame in frames:
         out = []
-        for pivot, block, node, token in zip(frame["pivot"], frame["block"], frame["node"], frame["tokens"]):
+        for pivot, block, *row in frame[["pivot", "block", *MEMBER, "tokens"]].itertuples(index=False, name=None):
             if (pivot, block) != current:
-                out.append(solve(nodes, tokens))
-                current, nodes, tokens = (pivot, block), [], []
-            nodes.append(node)
-            tokens.append(token)
+                out.append(solve(rows))
+                current, rows = (pivot, block), []
+            node, root, side, tokens = row
+            rows.append((node, tokens, root, side))
         yield pd.concat(out) if out else pd.DataFrame({"a": [], "b": []})
-    yield solve(nodes, tokens)
+    yield solve(rows)
 
 
 def _solve_blocks(members: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) within the blocks (``pivot``, ``block``, ``node``)."""
+    """Links (``a``, ``b``) between roots within the blocks (``pivot``, ``block``).
+
+    Members have a ``node``, the ``root`` of its component so far and a ``side``,
+    see ``tree_links``.
+    """
     full = staged(members.join(tokens, "node"), "similar-blocks")
-    dealt = full.select("pivot", "block", "node", "tokens").repartition("pivot", "block")
+    dealt = full.select("pivot", "block", *MEMBER, "tokens").repartition("pivot", "block")
     return staged(
         dealt.sortWithinPartitions("pivot", "block").mapInPandas(_block_links, "a binary, b binary"),
         "similar-links",
     )
 
 
+def pair_blocks(members: DataFrame) -> DataFrame:
+    """Blocks in which every member outside the pivot's component meets all others once.
+
+    ``members`` has ``pivot``, ``node``, ``root`` and ``own``, the pivot's root. The
+    members outside and those inside are dealt into portions; each pair of
+    portions with one outside is a block, so no block grows with its group.
+    """
+    outside = F.col("root") != F.col("own")
+    portions = members.groupBy("pivot").agg(
+        F.ceil(F.count_if(outside) / BLOCK_SETS).alias("out"),
+        F.ceil(F.count_if(~outside) / BLOCK_SETS).alias("in"),
+    )
+    every, name = F.col("out") + F.col("in"), F.xxhash64("node")
+    own = F.when(outside, F.pmod(name, "out")).otherwise(F.col("out") + F.pmod(name, "in"))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(outside, every).otherwise(F.col("out")) - 1))
+    dealt = members.join(staged(portions.where("out > 0"), "similar-portions"), "pivot")
+    return dealt.withColumn("portion", own).withColumn("met", met).select(
+        "pivot",
+        (F.least("portion", "met") * every + F.greatest("portion", "met")).alias("block"),
+        "node",
+        "root",
+        F.signum(F.col("portion") - F.col("met")).cast("int").alias("side"),
+    )
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """(``node``, ``root``) for every set that is linked with a smaller-named one.
 
     All sets with a common band meet in the group of that band's smallest
     member, its pivot. First every set is compared in one of its groups, split
     into blocks that all hold the pivot. Groups whose members are then not yet
-    one component are compared again as a whole: members outside the pivot's
-    component meet every block. So no pair that shares a band is left out,
-    whatever the size of its group.
+    one component are compared again as a whole, in the blocks of
+    ``pair_blocks``. So no pair that shares a band is left out, whatever the size
+    of its group.
     """
     # Bands are matched by 64 bits of the key: a chance match only adds a comparison.
     short = F.xxhash64("node").alias("short")
@@ -282,7 +324,8 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
     def with_pivots(members: DataFrame) -> DataFrame:
         pivots = members.select("pivot", "block").distinct().join(pivot_nodes, "pivot")
-        return members.select("pivot", "block", "node").unionByName(pivots).distinct()
+        both = members.select("pivot", "block", "node").unionByName(pivots).distinct()
+        return both.withColumns({"root": F.col("node"), "side": F.lit(0)})
 
     sizes = groups.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     sizes = staged(sizes, "similar-sizes")
@@ -296,12 +339,8 @@ def link_sets(sets: DataFrame) -> DataFrame:
     )
     of_pivot = named.where("pivot = short").groupBy("pivot").agg(F.min("root").alias("own"))
     named = staged(named.join(of_pivot, "pivot"), "similar-named")
-    open_groups = staged(named.where("root <> own").select("pivot").distinct().join(sizes, "pivot"), "similar-open")
-    members = named.join(open_groups, "pivot")
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    again = members.where("root = own").select("pivot", block, "node")
-    again = again.unionByName(members.where("root <> own").select("pivot", everywhere, "node"))
-    more = _solve_blocks(with_pivots(again), tokens)
+    open_groups = staged(named.where("root <> own").select("pivot").distinct(), "similar-open")
+    more = _solve_blocks(pair_blocks(named.join(open_groups, "pivot")), tokens)
     if more.isEmpty():
         return roots
     return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))

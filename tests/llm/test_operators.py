@@ -88,6 +88,26 @@ def test_tree_links_equal_all_pairs():
     assert parts(similarity.tree_links(sets)) == parts(every)
 
 
+def test_large_groups_are_compared_in_bounded_blocks(spark, monkeypatch):
+    # Made up for the test: texts of one template that stay below the threshold, each with a near copy.
+    template, texts = prose(90), []
+    for _ in range(70):
+        own = template + " " + prose(30)
+        texts += [own, own + " " + prose(2)]
+    largest, solve = [], similarity._solve_blocks
+
+    def watched(members, tokens):
+        sizes = members.groupBy("pivot", "block").count()
+        largest.append(sizes.agg({"count": "max"}).first()[0])
+        return solve(members, tokens)
+
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 8)
+    monkeypatch.setattr(similarity, "_solve_blocks", watched)
+    rows = by_id(similarity.similarity_classes(table(spark, texts)))
+    assert [rows[i]["component_id"] for i in range(140)] == [i - i % 2 for i in range(140)]
+    assert len(largest) == 2 and largest[1] <= 48
+
+
 def test_packing_places_every_token_once(spark):
     rows = packing.pack_documents(table(spark)).collect()
     assert {r["doc_id"] for r in rows} == set(range(len(TEXTS)))
