@@ -3,6 +3,9 @@
 Each stage reads all documents that the one before kept and returns documents
 again, the last one their places in training sequences. ``run`` writes every
 stage's result as Parquet before the next one reads it.
+
+Ids may be missing or repeated: every row is a document of its own. Stages
+match results to rows by a key that they give each row first.
 """
 
 from __future__ import annotations
@@ -19,35 +22,53 @@ from quarry.llm.similarity import similarity_classes
 from quarry.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` that ``texts`` (``doc_id``, ``new_text``) names, with that text."""
-    joined = docs.join(texts, "doc_id").withColumns(
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, written so that every read finds the same keys."""
+    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows as the operators read them, with the key for an id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The keyed ``rows`` that ``texts`` (``row_key``, ``new_text``) names, with that text."""
+    joined = rows.join(texts, "row_key").withColumns(
         {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
     )
-    return joined.select(docs.columns)
+    return joined.select(rows.columns).drop("row_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rejected documents, and the failing lines of the others."""
-    kept = clean_lines(docs).where("kept")
-    return _with_text(docs, kept.select("doc_id", F.col("clean_text").alias("new_text")))
+    rows = _keyed(docs)
+    kept = clean_lines(_by_key(rows)).where("kept")
+    return _with_text(rows, kept.select(F.col("doc_id").alias("row_key"), F.col("clean_text").alias("new_text")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = similarity_classes(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near copies: the smallest id, missing ones last."""
+    rows = _keyed(docs)
+    classes = similarity_classes(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
+    members = rows.select("row_key", "doc_id").join(classes, "row_key")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with the benchmark."""
-    hit = match_benchmark(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti")
+    rows = _keyed(docs)
+    hit = match_benchmark(_by_key(rows), read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
+    return rows.join(hit.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the text by their kind."""
-    return _with_text(docs, redact_secrets(docs).withColumnRenamed("text", "new_text"))
+    rows = _keyed(docs)
+    redacted = redact_secrets(_by_key(rows))
+    return _with_text(rows, redacted.select(F.col("doc_id").alias("row_key"), F.col("text").alias("new_text")))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

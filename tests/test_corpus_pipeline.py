@@ -1,0 +1,28 @@
+"""Documents without an id, or with a repeated one, pass the pipeline like all others."""
+
+import random
+
+import corpus_pipeline
+from conftest import data_dir
+
+RANDOM = random.Random(3)
+
+
+def prose(n):
+    return " ".join("".join(RANDOM.choice("abdegiklmnoprstu") for _ in range(5)) for _ in range(n)) + "."
+
+
+def test_missing_and_repeated_ids(spark):
+    texts = [prose(120) for _ in range(5)]
+    # Made up for the test: two ids are missing, 7 stands for two texts, and 4 and 9 are copies.
+    ids = [None, None, 7, 7, 9, 4, None]
+    rows = list(zip(ids, [*texts, texts[4], texts[4]]))
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+
+    def found(df):
+        return sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.benchmark_passages, corpus_pipeline.secrets):
+        assert found(stage(spark, docs, data_dir())) == sorted(rows, key=str), stage.__name__
+    single = corpus_pipeline.near_duplicates(spark, docs, data_dir())
+    assert found(single) == sorted([*rows[:4], rows[5]], key=str)
