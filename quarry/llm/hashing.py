@@ -15,7 +15,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
 BLANK_BYTES = bytes([0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
