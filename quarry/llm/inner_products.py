@@ -132,7 +132,7 @@ def top_products(queries: DataFrame, points: DataFrame, k: int = 10) -> DataFram
     placed = staged(points.withColumn("class", lengths.of(F.col("norm"), F.col("id"))), "length-classes")
 
     longest = lengths.count - 1
-    some = value_classes(queries, "norm")
+    some = value_classes(queries, "norm", least=1)
     begun = queries.select(
         "id", "v", "norm", F.lit(NO_FLOOR).alias("floor"),
         some.of(F.col("norm"), F.col("id")).alias("block"), F.lit(longest).alias("class"),
@@ -149,7 +149,7 @@ def top_products(queries: DataFrame, points: DataFrame, k: int = 10) -> DataFram
         .select("id", "v", "norm", floor.alias("floor"), least.alias("least")),
         "query-floors",
     )
-    needs = value_classes(known, "least")
+    needs = value_classes(known, "least", least=1)
     rest = _rest(known, placed.where(F.col("class") < longest), lengths, needs, k)
     best = first_of_each(start.unionByName(rest), ["query_id"], k, "vec_id")
     return best.select("query_id", "rank", "vec_id", "score")

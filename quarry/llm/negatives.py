@@ -245,7 +245,7 @@ def hard_negatives(
     placed = staged(
         placed.withColumn("class", cells.of(F.col("cell").cast("double"), F.col("id"))), "cell-classes"
     )
-    some = value_classes(anchors, "norm")
+    some = value_classes(anchors, "norm", least=1)
     asked = anchors.select("id", "v", "label", some.of(F.col("norm"), F.col("id")).alias("block"))
 
     same = _search(asked, placed, some.count, cells.count, search_positives, books, positives)

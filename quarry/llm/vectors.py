@@ -15,6 +15,7 @@ from quarry.llm.expressions import staged
 #: Most rows of a class, about; 8 MB of 64 components.
 CLASS_ROWS = 16_384
 #: Small tables are cut into about this many classes all the same, to keep all cores busy.
+#: Queries are not: every block of them needs its own copy of the rows it searches.
 LEAST_CLASSES = 32
 #: Most cuts between values. Classes with more rows than CLASS_ROWS are split by row id.
 MAX_CUTS = 256
@@ -81,10 +82,10 @@ class Classes:
         return F.sequence(F.lit(0), self._first(self._run(value) + 1) - 1)
 
 
-def value_classes(rows: DataFrame, value: str) -> Classes:
+def value_classes(rows: DataFrame, value: str, least: int = LEAST_CLASSES) -> Classes:
     """Classes of about equal size, at most about ``CLASS_ROWS``, whatever rows share a value."""
     n = rows.count()
-    size = min(CLASS_ROWS, max(1, n // LEAST_CLASSES))
+    size = min(CLASS_ROWS, max(1, n // least))
     runs = min(MAX_CUTS, math.ceil(n / size)) if n else 1
     cuts: list[float] = []
     if runs > 1:
