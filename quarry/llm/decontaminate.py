@@ -3,12 +3,18 @@
 Both sides hash every run of five words and keep the smallest hash of each
 six neighbouring runs. Ten words in a row span six such runs, so any ten
 words that a document shares with a benchmark item leave the same
-fingerprint on both sides. Fingerprints are joined, and each hit is extended
-to the ten-word windows around it, which are compared whole.
+fingerprint on both sides. Each fingerprint found in the benchmark is extended to
+the ten-word windows around it, which are compared whole.
+
+Documents are read once. A bit filter of fixed size holds the benchmark's
+fingerprints and windows, so that a row gives only the places that may be hits;
+texts and word lists are never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +28,12 @@ from quarry.llm.expressions import (
     text_or_empty,
 )
 from quarry.operators.joins import broadcast_if_small
-from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 WINDOW = 10
 GRAM = 5
+#: Words of 64 bits in a filter: 512 kB. Larger benchmarks let more places through to the join.
+FILTER_WORDS = 1 << 16
 #: Everything that is not an ASCII digit, a lower-case ASCII letter or beyond ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -39,6 +46,30 @@ def _run_hash(words: Column, start: Column, length: int) -> Column:
     return F.xxhash64(F.lit(length), *[F.get(words, start + k) for k in range(length)])
 
 
+def hash_filter(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test on hashes that all of ``hashes`` (one column) pass, and few others."""
+
+    def word(value: Column) -> Column:
+        return F.shiftright(value, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int")
+
+    def bit(value: Column) -> Column:
+        return value.bitwiseAND(F.lit(63)).cast("int")
+
+    value = F.col(hashes.columns[0])
+    found = (
+        hashes.select(word(value).alias("word"), bit(value).alias("bit"))
+        .groupBy("word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+        .collect()
+    )
+    words = [0] * FILTER_WORDS
+    for row in found:
+        words[row["word"]] = row["bits"]
+    # One literal that Spark folds into an array once.
+    table = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")
+    return lambda value: F.getbit(F.get(table, word(value)), bit(value)) == 1
+
+
 def _fingerprints(words: Column) -> Column:
     """Each stretch of windows with one smallest hash: ``print``, ``first``, ``last``.
 
@@ -105,36 +136,45 @@ def match_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     items without an id count under an empty id. Repeated rows each keep their
     own result, because hits are kept by text.
     """
-    windows = cut_lineage(_item_windows(items))
+    windows = staged(_item_windows(items), "benchmark-windows")
     prints = (
         items.select(_words(text_or_empty()).alias("words"))
         .select(F.explode(_fingerprints(F.col("words"))).alias("p"))
         .select("p.print")
-        .distinct()
     )
+    known_print, known_window = hash_filter(prints), hash_filter(windows.select("window"))
     # At most nine numbers: the lengths of items shorter than a window.
-    short = windows.where(F.col("size") < WINDOW).select("size").distinct().collect()
-
-    texts = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "doc_id", text_key(F.col("text")).alias("key"), _words(F.col("text")).alias("words")
+    short = [r[0] for r in windows.where(F.col("size") < WINDOW).select("size").distinct().collect()]
+
+    def places(words: Column) -> Column:
+        near = F.filter(_fingerprints(words), lambda s: known_print(s["print"]))
+        starts = F.flatten(F.transform(near, lambda s: F.sequence(s["first"], s["last"])))
+        found = [_window_places(words, F.coalesce(starts, F.array().cast("array<int>")), WINDOW)]
+        for size in sorted(short):
+            every = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+            found.append(_window_places(words, F.coalesce(every, F.array().cast("array<int>")), size))
+        return F.filter(F.concat(*found), lambda w: known_window(w["window"]))
+
+    text = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = staged(
+        text.select(
+            "doc_id",
+            text_key(F.col("text")).alias("key"),
+            let(
+                _words(F.col("text")),
+                lambda w: F.struct(F.size(w).cast("long").alias("n_words"), places(w).alias("places")),
+            ).alias("found"),
+        ).select("doc_id", "key", "found.*"),
+        "benchmark-places",
     )
-    stretches = staged(
-        texts.select("key", F.explode(_fingerprints(F.col("words"))).alias("p"))
+    hits = (
+        texts.where(F.size("places") > 0)
+        .select("key", F.explode("places").alias("p"))
         .select("key", "p.*")
-        .join(broadcast_if_small(cut_lineage(prints)), "print")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("at")),
-        "benchmark-stretches",
+        .join(broadcast_if_small(windows.select("window", "size").distinct()), ["window", "size"])
+        .distinct()
     )
-    near = F.flatten(F.transform("at", lambda s: F.sequence(s["first"], s["last"])))
-    places = _window_places(texts.join(stretches, "key").withColumn("starts", near), WINDOW)
-    for (size,) in short:
-        every = F.sequence(F.lit(0), F.size("words") - size)
-        places = places.unionByName(
-            _window_places(texts.where(F.size("words") >= size).withColumn("starts", every), size)
-        )
-    known = broadcast_if_small(cut_lineage(windows.select("window", "size").distinct()))
-    hits = cut_lineage(places.join(known, ["window", "size"]).distinct())
+    hits = staged(hits, "benchmark-places-hit")
 
     starts = hits.groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("start", "size"))).alias("at")
@@ -164,7 +204,7 @@ def match_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     none = F.array().cast("array<string>")
     return (
-        texts.select("doc_id", "key", F.size("words").cast("long").alias("n_words"))
+        texts.select("doc_id", "key", "n_words")
         .join(per_text, "key", "left")
         .select(
             "doc_id",
@@ -176,14 +216,13 @@ def match_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _window_places(texts: DataFrame, size: int) -> DataFrame:
-    """(``key``, ``start``, ``window``, ``size``) for the runs of ``size`` words at ``starts``."""
-    places = F.transform(
-        "starts",
-        lambda i: F.struct(i.alias("start"), _run_hash(F.col("words"), i, size).alias("window")),
-    )
-    return texts.select("key", F.explode(places).alias("p")).select(
-        "key", "p.start", "p.window", F.lit(size).alias("size")
+def _window_places(words: Column, starts: Column, size: int) -> Column:
+    """``start``, ``window`` and ``size`` of the runs of ``size`` words at ``starts``."""
+    return F.transform(
+        starts,
+        lambda i: F.struct(
+            i.alias("start"), _run_hash(words, i, size).alias("window"), F.lit(size).alias("size")
+        ),
     )
 
 
