@@ -4,8 +4,9 @@ Each stage reads all documents that the one before kept and returns documents
 again, the last one their places in training sequences. ``run`` writes every
 stage's result as Parquet before the next one reads it.
 
-Ids may be missing or repeated: every row is a document of its own. Stages
-match results to rows by a key that they give each row first.
+Ids may be missing or repeated: every row is a document of its own. Stages that
+judge rows one by one carry the whole row along as one value, so its columns
+never clash with theirs. The others match results by a key given to each row.
 """
 
 from __future__ import annotations
@@ -23,28 +24,35 @@ from quarry.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, written so that every read finds the same keys."""
-    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """A unique ``row_key`` and all columns in ``row``, written so that every read finds the same keys."""
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row"))
+    return staged(keyed, "keyed-documents")
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
     """Keyed rows as the operators read them, with the key for an id."""
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
+    return rows.select(F.col("row_key").alias("doc_id"), "row.text")
 
 
-def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """The keyed ``rows`` that ``texts`` (``row_key``, ``new_text``) names, with that text."""
-    joined = rows.join(texts, "row_key").withColumns(
-        {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
-    )
-    return joined.select(rows.columns).drop("row_key")
+def _whole(docs: DataFrame) -> DataFrame:
+    """Texts as the operators read them, with all columns of ``docs`` in ``row``."""
+    return docs.select(F.lit(None).alias("doc_id"), "text", F.struct("*").alias("row"))
+
+
+def _with_text(rows: DataFrame, text: str) -> DataFrame:
+    """The columns of ``row`` with a new text and its length."""
+    row = F.col("row").withField("text", F.col(text))
+    if "n_chars" in rows.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.length(text).cast("long"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rejected documents, and the failing lines of the others."""
-    rows = _keyed(docs)
-    kept = clean_lines(_by_key(rows)).where("kept")
-    return _with_text(rows, kept.select(F.col("doc_id").alias("row_key"), F.col("clean_text").alias("new_text")))
+    judged = clean_lines(_whole(docs), carried=("row",))
+    # Exploded instead of filtered: a filter would be moved ahead and judge every text twice.
+    kept = F.when(F.col("kept"), F.array(F.struct("row", "clean_text")))
+    return _with_text(judged.select(F.explode(kept).alias("k")).select("k.*"), "clean_text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,23 +60,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     rows = _keyed(docs)
     classes = similarity_classes(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
-    members = rows.select("row_key", "doc_id").join(classes, "row_key")
+    members = rows.select("row_key", "row.doc_id").join(classes, "row_key")
     first = members.groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select("row.*")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with the benchmark."""
     rows = _keyed(docs)
     hit = match_benchmark(_by_key(rows), read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return rows.join(hit.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
+    return rows.join(hit.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the text by their kind."""
-    rows = _keyed(docs)
-    redacted = redact_secrets(_by_key(rows))
-    return _with_text(rows, redacted.select(F.col("doc_id").alias("row_key"), F.col("text").alias("new_text")))
+    return _with_text(redact_secrets(_whole(docs), carried=("row",)), "text")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,41 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+#: Elements that ``running`` handles with one growing list.
+RUN = 64
+
+
+def running(values: Column, zero: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each element the ``join`` of all before it; ``join`` is associative, ``zero`` neutral.
+
+    Growing one list element by element copies it each time. Runs of 64 elements
+    are joined first, then the runs, so long arrays take time in proportion.
+    """
+
+    def scan(some: Column, start: Column) -> Column:
+        kind = F.struct(start.alias("all"), F.slice(F.array(start), 1, 0).alias("before"))
+        return F.aggregate(
+            some,
+            kind,
+            lambda acc, x: F.struct(
+                join(acc["all"], x).alias("all"), F.array_append(acc["before"], acc["all"]).alias("before")
+            ),
+        )["before"]
+
+    def over(all_values: Column) -> Column:
+        last = F.floor((F.size(all_values) - 1) / RUN).cast("int")
+        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_values, i * RUN + 1, RUN))
+        return let(
+            runs,
+            lambda parts: let(
+                scan(F.transform(parts, lambda part: F.aggregate(part, zero, join)), zero),
+                lambda starts: F.flatten(F.transform(parts, lambda part, i: scan(part, F.get(starts, i)))),
+            ),
+        )
+
+    return F.when(F.size(values) > 0, let(values, over)).otherwise(F.slice(F.array(zero), 1, 0))
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -43,7 +43,7 @@ POPULATION = 4
 REOPENED = 3
 
 #: Words whose tokens a task keeps for reuse; beyond that it starts afresh.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 300_000
 #: Text that is tokenized at once.
 SLICE_BYTES = 12 << 20
 #: Words are encoded in rows of so many, with this mark between them.

@@ -91,13 +91,14 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= 4, found).otherwise(F.lit(0).cast("long"))
 
 
-def clean_lines(docs: DataFrame, max_lost: int = MAX_LOST) -> DataFrame:
+def clean_lines(docs: DataFrame, max_lost: int = MAX_LOST, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: its measures, verdict and cleaned text.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``, ``lost_chars``
-    and ``clean_text`` (the passing lines). A null or empty text has no words
-    and is rejected. Repeated rows each keep their own result.
+    and ``clean_text`` (the passing lines), then the columns named in ``carried``.
+    A null or empty text has no words and is rejected. Repeated rows each keep
+    their own result; an empty table gives no rows.
     """
     text = F.col("text")
     lines = F.split(text, "\n")
@@ -125,7 +126,7 @@ def clean_lines(docs: DataFrame, max_lost: int = MAX_LOST) -> DataFrame:
         split_words(text),
         lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).alias("again")),
     )
-    measured = docs.select("doc_id", text_or_empty().alias("text")).select(
+    measured = docs.select("doc_id", text_or_empty().alias("text"), *carried).select(
         "doc_id",
         words.alias("words"),
         _characters(text).cast("long").alias("word_chars"),
@@ -134,6 +135,7 @@ def clean_lines(docs: DataFrame, max_lost: int = MAX_LOST) -> DataFrame:
         .cast("long")
         .alias("n_dup_lines"),
         lines_out.alias("lines"),
+        *carried,
     )
     n_words, again = F.col("words.n"), F.col("words.again")
     failed = (n_words < MIN_WORDS) | (100 * again > MAX_REPEATED * n_words)
@@ -149,6 +151,7 @@ def clean_lines(docs: DataFrame, max_lost: int = MAX_LOST) -> DataFrame:
         (~failed & (100 * lost <= max_lost * F.col("word_chars"))).alias("kept"),
         lost.alias("lost_chars"),
         F.col("lines.clean").alias("clean_text"),
+        *carried,
     )
 
 

@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.expressions import let, read_documents, staged, text_key, text_or_empty
+from quarry.llm.expressions import let, read_documents, running, staged, text_key, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -163,37 +163,31 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     pattern = F.lit(rule.pattern)
 
     def place(parts: Column) -> Column:
-        start = F.aggregate(
-            F.sequence(F.lit(1), F.size(parts["match"])),
-            F.struct(
-                F.lit(0).alias("at"),
-                F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("out"),
+        lengths = F.transform(
+            parts["match"],
+            lambda match, i: F.struct(
+                F.length(F.get(parts["between"], i)).alias("gap"),
+                F.length(match).alias("own"),
+                F.length(F.get(parts["value"], i)).alias("value"),
             ),
-            lambda acc, i: let(
-                acc["at"] + F.length(F.get(parts["between"], i - 1)),
-                lambda begin: let(
-                    begin + F.length(F.get(parts["match"], i - 1)),
-                    lambda end: F.struct(
-                        end.alias("at"),
-                        F.when(
-                            F.length(F.get(parts["value"], i - 1)) >= rule.least,
-                            F.array_append(
-                                acc["out"],
-                                F.struct(
-                                    begin.alias("start"),
-                                    F.lit(order).alias("rank"),
-                                    end.alias("end"),
-                                    F.lit(rule.kind).alias("kind"),
-                                ),
-                            ),
-                        )
-                        .otherwise(acc["out"])
-                        .alias("out"),
+        )
+
+        def spans(sizes: Column) -> Column:
+            both = F.transform(sizes, lambda m: m["gap"] + m["own"])
+            return let(
+                running(both, F.lit(0), lambda a, b: a + b),
+                lambda before: F.transform(
+                    sizes,
+                    lambda m, i: F.struct(
+                        (F.get(before, i) + m["gap"]).alias("start"),
+                        F.lit(order).alias("rank"),
+                        (F.get(before, i) + m["gap"] + m["own"]).alias("end"),
+                        F.when(m["value"] >= rule.least, F.lit(rule.kind)).alias("kind"),
                     ),
                 ),
-            ),
-        )
-        return start["out"]
+            )
+
+        return F.filter(let(lengths, spans), lambda s: s["kind"].isNotNull())
 
     parts = F.struct(
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
@@ -204,14 +198,17 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return F.when(F.rlike(text, pattern), let(parts, place)).otherwise(nothing)
 
 
-def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """One row per document: ``doc_id``, ``text`` and the array ``spans``.
+def scan_secrets(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``text``, the array ``spans`` and the ``carried`` columns.
 
     Spans hold start and end in code points, end exclusive, ordered by start
     and then by the order of the rules. A null text counts as empty and has
-    none. Rows with equal ids or texts each keep their own result.
+    none. Rows with equal ids or texts each keep their own result. Spans are
+    found in time proportional to a text's matches. No documents, no rows.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", text_or_empty().alias("text"), *carried)
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = {kind: q for kind, q in queries.items() if q is not True}
     if indexed:
@@ -226,7 +223,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         if rule.kind in indexed:
             spans = F.when(F.array_contains("kinds", rule.kind), spans).otherwise(none)
         found.append(spans)
-    return texts.select("doc_id", "text", F.array_sort(F.concat(*found)).alias("spans"))
+    return texts.select("doc_id", "text", F.array_sort(F.concat(*found)).alias("spans"), *carried)
 
 
 def _listed(spans: Column) -> Column:
@@ -249,37 +246,37 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with every span replaced by its kind in brackets.
+def redact_secrets(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``text`` with every span replaced by its kind in brackets, ``carried`` columns.
 
     Of overlapping spans the first is named; what the others cover beyond it
     goes as well.
     """
 
     def rewrite(text: Column, spans: Column) -> Column:
-        done = F.aggregate(
-            spans,
-            F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-            lambda acc, s: F.struct(
-                F.greatest(acc["at"], s["end"]).alias("at"),
-                F.when(
-                    s["start"] >= acc["at"],
+        ends = F.transform(spans, lambda s: s["end"])
+
+        def pieces(done: Column) -> Column:
+            return F.transform(
+                spans,
+                lambda s, i: F.when(
+                    s["start"] >= F.get(done, i),
                     F.concat(
-                        acc["out"],
-                        F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
+                        F.substring(text, F.get(done, i) + 1, s["start"] - F.get(done, i)),
                         F.lit("["),
                         s["kind"],
                         F.lit("]"),
                     ),
-                )
-                .otherwise(acc["out"])
-                .alias("out"),
-            ),
+                ),
+            )
+
+        before = let(running(ends, F.lit(0), lambda a, b: F.greatest(a, b)), pieces)
+        return F.concat(
+            F.array_join(before, ""), F.substring(text, F.array_max(ends) + 1, F.length(text))
         )
-        return let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
 
     text = F.when(F.size("spans") > 0, rewrite(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return scan_secrets(docs).select("doc_id", text.alias("text"))
+    return scan_secrets(docs, carried=carried).select("doc_id", text.alias("text"), *carried)
 
 
 def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
