@@ -142,7 +142,7 @@ def _grouped(prints: np.ndarray, docs: np.ndarray, checks: np.ndarray) -> list[n
     prints = prints[order]
     begin = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])) if len(prints) else order
     if not len(begin):
-        return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int32)] * 2
+        return [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.int32)] * 3
     counts = np.diff(np.append(begin, len(prints)))
     docs, checks = docs[order], checks[order]
     return [
@@ -170,7 +170,7 @@ def frequent_prints(
                         [pa.array(c) for c in rows], names=["fp", "n", "doc", "low", "high"]
                     )
 
-    rows = arrow_tasks(docs).mapInArrow(count, "fp long, n long, doc long, low int, high int")
+    rows = arrow_tasks(docs).mapInArrow(count, "fp long, n long, doc int, low int, high int")
     sums = rows.groupBy("fp").agg(
         F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min("low").alias("low"), F.max("high").alias("high")
     )
@@ -180,6 +180,7 @@ def frequent_prints(
 def _spelled(docs: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
     """(``lang``, ``phrase``, ``size``, ``a``) of fingerprints, read from the document kept for each.
 
+    Documents go by 32 bits of a hash; those that share them may all spell a phrase.
     Documents are not shuffled: a filter of (fingerprint, document) pairs tells
     each task which phrases to spell, and the join then drops what passed by chance.
     """
@@ -187,9 +188,9 @@ def _spelled(docs: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, langs = batch["doc"].to_numpy().view(np.uint64), batch["lang"].to_pylist()
+            keys, langs = batch["doc"].to_numpy(), batch["lang"].to_pylist()
             for begin, end, grams in read_grams(batch, bits):
-                docs_of_words = keys[begin:end][grams.text]
+                docs_of_words = keys[begin:end][grams.text].astype(np.int64).view(np.uint64)
                 rows = []
                 for size in range(MOST_WORDS + 1):
                     at = grams.places(size)
@@ -200,15 +201,15 @@ def _spelled(docs: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
                     once = np.unique(pairs, return_index=True)[1]
                     at, checks = at[once], checks[once].tolist()
                     prints = grams.fingerprints(at, size).view(np.int64).tolist()
-                    places = docs_of_words[at].view(np.int64).tolist()
+                    places = keys[begin:end][grams.text[at]].tolist()
                     rows += [
                         (langs[begin + grams.text[w]], grams.phrase(w, size), size, *found)
                         for w, *found in zip(at, prints, places, checks, strict=True)
                     ]
-                yield _batch(rows, [*TYPES, pa.int64(), pa.int32()], [*names, "fp", "doc", "low"])
+                yield _batch(rows, [*TYPES[:3], pa.int64(), pa.int32(), pa.int32()], [*names, "fp", "doc", "low"])
 
     names = ["lang", "phrase", "size"]
-    fields = "lang string, phrase string, size int, fp long, doc long, low int"
+    fields = "lang string, phrase string, size int, fp long, doc int, low int"
     rows = arrow_tasks(docs).mapInArrow(spell, fields).distinct()
     counts = prints.select("fp", "doc", "low", F.col("n").alias("a"))
     return rows.join(counts, ["fp", "doc", "low"]).select(*names, "a")
@@ -253,7 +254,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, bits: int = 64) -> DataFr
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text")).select(
-        "*", F.xxhash64("lang").alias("lang_key"), F.xxhash64("lang", "text").alias("doc")
+        "*", F.xxhash64("lang").alias("lang_key"), F.xxhash64("lang", "text").cast("int").alias("doc")
     )
     words = frequent_prints(texts, [0, 1], least, None, bits)
     pairs = frequent_prints(texts, [2], least, print_filter(words), bits)
