@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import classify_outcome, park_key, team_key
 from quarry.operators.joins import broadcast_if_small
 from quarry.session import scratch_path
+from quarry.sources.csv_files import through_csv
 from quarry.sources.tables import read_table
 from quarry.sources.text import sink_keyed_text
 
@@ -99,6 +100,19 @@ def ballpark_outcomes_whole_word_job(spark: SparkSession, data_dir: str) -> Data
     return ballpark_outcomes(hit_park_join(*load_tables(spark, data_dir)), exact=True)
 
 
+def ballpark_outcomes_from_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ballpark report made from quoted CSV files of both tables.
+
+    The hits file has the play's free text before the fields that the report
+    needs, so a comma or quote read wrongly there would shift them.
+    """
+    hits, parks = load_tables(spark, data_dir)
+    first = [c for c in hits.columns if c not in ("des", "home_team", *MEASURES)]
+    hits, _ = through_csv(hits.select(*first, "des", "home_team", *MEASURES), "hits")
+    parks, _ = through_csv(parks, "parks")
+    return ballpark_outcomes(hit_park_join(hits, parks))
+
+
 # ------------------------------------------------- DuckDB statements of the reports
 
 HIT_PARK_JOIN_SQL = """

@@ -11,10 +11,13 @@ counts, never as a mean of means.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import extract_year, list_length, split_list
+from quarry.sources.csv_files import through_csv
 from quarry.sources.tables import read_table
 from quarry.sources.text import scan_keyed_text, sink_keyed_text
 
@@ -258,6 +261,80 @@ def movie_questions_run(
     return result
 
 
+def movie_rating_counts(movies: DataFrame, added: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Ratings and mean rating of each film of ``movies`` or ``added``, films without any included.
+
+    A film in both keeps its title from ``movies``. Ratings are reduced to one
+    row per film before the join, so a very popular film is no hot key.
+    """
+    late = added.join(movies.select("movie_id"), "movie_id", "left_anti")
+    catalogue = movies.select("movie_id", "title").unionByName(late.select("movie_id", "title"))
+    return catalogue.join(rating_stats_per_movie(ratings), "movie_id", "left").select(
+        "movie_id",
+        "title",
+        F.coalesce("n_rated", F.lit(0).cast("long")).alias("n_ratings"),
+        _mean("rating_sum", "n_rated").alias("avg_rating"),
+    )
+
+
+def movie_rating_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    added = read_table(spark, data_dir, "movies_added")
+    return movie_rating_counts(load_movies(spark, data_dir), added, load_ratings(spark, data_dir))
+
+
+# ------------------------------------------------------------- loading from CSV
+
+
+def load_check(table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """One row: ``n_rows``, ``n_missing``, ``n_repeats`` and ``n_orphans`` of a loaded table.
+
+    ``parents`` maps a key column to the table that should hold its values. A row
+    is missing if any column is null, a repeat if an equal row came before it
+    (nulls being equal), and an orphan if any key is unknown. Equal rows are
+    counted first, so a row repeated very often meets the parents once.
+    """
+    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    orphan = F.lit(False)
+    for key, parent in parents.items():
+        known = parent.select(F.col(key)).distinct().withColumn(f"_known_{key}", F.lit(True))
+        rows = rows.join(known, key, "left")
+        orphan = orphan | F.col(f"_known_{key}").isNull()
+    missing = F.lit(False)
+    for name in table.columns:
+        missing = missing | F.col(name).isNull()
+    copies, none = F.col("_copies"), F.lit(0).cast("long")
+    return rows.agg(
+        F.coalesce(F.sum(copies), none).alias("n_rows"),
+        F.coalesce(F.sum(F.when(missing, copies)), none).alias("n_missing"),
+        F.coalesce(F.sum(copies - 1), none).alias("n_repeats"),
+        F.coalesce(F.sum(F.when(orphan, copies)), none).alias("n_orphans"),
+    )
+
+
+def movie_load_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """``load_check`` of films, ratings, genome tags and genome scores, one row per table."""
+    parents = {"movie_id": tables["movies"], "tag_id": tables["genome_tags"]}
+    wanted = {"movies": [], "ratings": ["movie_id"], "genome_tags": [], "genome_scores": ["movie_id", "tag_id"]}
+    checks = [
+        load_check(tables[name], {key: parents[key] for key in keys}).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, keys in wanted.items()
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def movie_load_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the movie reports would silently drop or count twice after loading the tables from CSV.
+
+    The four tables are written as CSV and read back with declared types; only
+    what was read is counted. Lines that do not fit their table are kept by the
+    reader and are no rows here.
+    """
+    names = ["movies", "ratings", "genome_tags", "genome_scores"]
+    return movie_load_check({n: through_csv(read_table(spark, data_dir, n), n)[0] for n in names})
+
+
 # ------------------------------------------------- DuckDB statements of the reports
 
 MOVIES_PER_YEAR_SQL = r"""
@@ -317,3 +394,33 @@ WHERE s.relevance > 0.5
 GROUP BY t.tag
 ORDER BY avg_rating DESC NULLS LAST, t.tag
 """
+
+_LOAD_CHECK_SQL = """
+SELECT '{name}' AS table_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE {missing}) AS n_missing,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS n_repeats,
+  count(*) FILTER (WHERE {orphan}) AS n_orphans
+FROM {name}
+"""
+_NO_FILM = "movie_id IS NULL OR movie_id NOT IN (SELECT movie_id FROM movies)"
+_NO_TAG = "tag_id IS NULL OR tag_id NOT IN (SELECT tag_id FROM genome_tags)"
+
+MOVIE_LOAD_CHECK_SQL = " UNION ALL ".join(
+    _LOAD_CHECK_SQL.format(
+        name=name, missing=" OR ".join(f"{c} IS NULL" for c in columns.split()), orphan=orphan
+    )
+    for name, columns, orphan in [
+        ("movies", "movie_id title genres", "false"),
+        ("ratings", "user_id movie_id rating rated_at", _NO_FILM),
+        ("genome_tags", "tag_id tag", "false"),
+        ("genome_scores", "movie_id tag_id relevance", f"{_NO_FILM} OR {_NO_TAG}"),
+    ]
+)
+
+MOVIE_RATING_COUNTS_SQL = """
+WITH catalogue AS (
+  SELECT movie_id, title FROM movies
+  UNION ALL SELECT movie_id, title FROM movies_added WHERE movie_id NOT IN (SELECT movie_id FROM movies))
+SELECT c.movie_id, any_value(c.title) AS title, count(r.rating) AS n_ratings, avg(r.rating) AS avg_rating
+FROM catalogue c LEFT JOIN ratings r ON r.movie_id = c.movie_id GROUP BY c.movie_id
+"""

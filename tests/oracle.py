@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "song_analysis", "song_metadata", "batted_balls", "ballparks", "movies",
+    "song_analysis", "song_metadata", "batted_balls", "ballparks", "movies", "movies_added",
     "ratings", "genome_tags", "genome_scores", "weather_daily", "game_moves",
     "molecules", "waveforms",
 ]

@@ -12,6 +12,8 @@ CASES = [
     (mv.genre_movie_count_job, mv.GENRE_MOVIE_COUNT_SQL, False),
     (mv.movies_per_genre_job, mv.MOVIES_PER_GENRE_SQL, False),
     (mv.tag_avg_rating_job, mv.TAG_AVG_RATING_SQL, False),
+    (mv.movie_rating_counts_job, mv.MOVIE_RATING_COUNTS_SQL, False),
+    (mv.movie_load_check_job, mv.MOVIE_LOAD_CHECK_SQL, False),
 ]
 
 
