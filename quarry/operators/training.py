@@ -17,8 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import arrow_tasks, cut_lineage
 
@@ -449,8 +451,23 @@ class LMSSpec:
     lr: float
 
 
+#: Ranges of the visiting order; None leaves their number to the session's shuffle setting.
+ORDER_RANGES: int | None = None
+#: Maps that one task puts together; more are put together in rounds.
+MAPS_PER_TASK = 256
+
+
+def _compose(maps: np.ndarray, width: int) -> np.ndarray:
+    """One affine map ``[A | B]`` that does what the rows of ``maps`` do one after the other."""
+    out = np.hstack([np.eye(width), np.zeros((width, maps.shape[1] // width - width))])
+    for m in maps.reshape(len(maps), width, -1):
+        out = m[:, :width] @ out
+        out[:, width:] += m[:, width:]
+    return out.ravel()
+
+
 def lms_many(
-    sharded: DataFrame,
+    rows: DataFrame,
     specs: Sequence[LMSSpec],
     inputs: str,
     target: str,
@@ -460,54 +477,64 @@ def lms_many(
 ) -> dict[str, dict[int, np.ndarray]]:
     """Stochastic gradient descent for linear regression, row by row in ``order_col``.
 
-    Weights start at zero; a constant 1 is prepended to the inputs. Returns,
-    per spec, the weights after each epoch count in ``snapshots`` (and the
-    last).
-
-    One pass over a shard's rows in a fixed order is an affine map of the
-    weights, ``w -> A w + b``, whatever ``w`` is: each row applies
-    ``w -> (I - lr x x^T) w + lr t x``. Each shard composes its map once, in
-    one Spark job; averaging the shards' weights after every epoch (as
-    parameter mixing does) averages the maps, so every epoch is then the
-    small mean map applied on the driver. With one shard this is exactly
-    the sequential algorithm.
+    Weights start at zero; a constant 1 is prepended to the inputs. ``target`` is
+    a number or an array of numbers, one output each. Returns, per spec, the
+    weights after each epoch count in ``snapshots`` (and the last): a vector, or a
+    matrix with a column per output.
+
+    A pass over some rows in order is an affine map of the weights,
+    ``W -> A W + B``, whatever ``W`` is: each row applies
+    ``W -> (I - lr x x^T) W + lr x t``. Every task composes the map of one range of
+    the order, the ranges' maps are composed in order, and an epoch is then one
+    small step on the driver. The weights are those of the sequential algorithm
+    for any number of rows, partitions or tasks.
     """
-    cols = sorted({inputs, target, order_col, "_shard", *[s.train_col for s in specs]})
-    data = sharded.select(*cols)
-    width = array_width(data, inputs) + 1
+    several = isinstance(rows.schema[target].dataType, T.ArrayType)
+    cols = sorted({inputs, target, order_col, *[s.train_col for s in specs]})
+    width = array_width(rows, inputs) + 1
+    outputs = array_width(rows, target) if several else 1
+    ranges = [ORDER_RANGES] if ORDER_RANGES else []
+    ordered = rows.select(*cols).repartitionByRange(*ranges, order_col)
+    ordered = ordered.sortWithinPartitions(order_col, inputs, target)
 
     def epoch_maps(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for _, g in pdf.groupby("_shard"):
-            g = g.sort_values(order_col, kind="stable")
-            x_all = np.hstack([np.ones((len(g), 1)), _matrix(g[inputs])])
-            t_all = g[target].to_numpy(dtype="float64")
+        state = {s.name: (np.eye(width), np.zeros((width, outputs))) for s in specs}
+        for pdf in batches:
+            x_all = np.hstack([np.ones((len(pdf), 1)), _matrix(pdf[inputs])]) if len(pdf) else np.zeros((0, width))
+            t_all = _matrix(pdf[target]) if several else pdf[target].to_numpy(dtype="float64")[:, None]
             for s in specs:
-                m = g[s.train_col].to_numpy(dtype=bool)
-                a, b = np.eye(width), np.zeros(width)
+                m = pdf[s.train_col].to_numpy(dtype=bool)
+                a, b = state[s.name]
                 for x, t in zip(x_all[m], t_all[m]):
                     a -= s.lr * np.outer(x, x @ a)
-                    b += s.lr * x * (t - x @ b)
-                yield pd.DataFrame({"model": [s.name], "v": [np.concatenate([[1.0], a.ravel(), b])]})
+                    b += s.lr * np.outer(x, t - x @ b)
+        part = TaskContext.get().partitionId()
+        maps = [np.hstack(state[s.name]).ravel() for s in specs]
+        yield pd.DataFrame({"model": [s.name for s in specs], "part": part, "map": maps})
+
+    def join_maps(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("part")
+        joined = _compose(np.stack(pdf["map"].to_numpy()), width)
+        return pd.DataFrame({"model": pdf["model"].iloc[:1], "part": pdf["part"].iloc[0] // MAPS_PER_TASK, "map": [joined]})
+
+    schema = "model string, part long, map array<double>"
+    maps = cut_lineage(arrow_tasks(ordered).mapInPandas(epoch_maps, schema))
+    while (maps.agg(F.max("part")).first()[0] or 0) >= MAPS_PER_TASK:
+        run = F.floor(F.col("part") / MAPS_PER_TASK)
+        maps = cut_lineage(maps.groupBy("model", run).applyInPandas(lambda _, pdf: join_maps(pdf), schema))
+    found: dict[str, list] = {s.name: [] for s in specs}
+    for row in sorted(maps.collect(), key=lambda r: r["part"]):
+        found[row["model"]].append(row["map"])
 
-    sums = sum_vectors_by_key(arrow_tasks(data).mapInPandas(epoch_maps, "model string, v array<double>"), "model")
     marks = sorted({*snapshots, epochs})
     saved: dict[str, dict[int, np.ndarray]] = {}
     for s in specs:
-        v = sums.get(s.name)
-        if v is None:
-            saved[s.name] = {e: np.zeros(width) for e in marks}
-            continue
-        k = v[0]
-        a = v[1 : 1 + width * width].reshape(width, width) / k
-        b = v[1 + width * width :] / k
-        w = np.zeros(width)
+        none = np.zeros((0, width * (width + outputs)))
+        step = _compose(np.array(found[s.name]) if found[s.name] else none, width).reshape(width, -1)
+        w = np.zeros((width, outputs))
         saved[s.name] = {}
         for e in range(1, epochs + 1):
-            w = a @ w + b
+            w = step[:, :width] @ w + step[:, width:]
             if e in marks:
-                saved[s.name][e] = w.copy()
+                saved[s.name][e] = w.copy() if several else w[:, 0].copy()
     return saved

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import dot
 from quarry.operators.networks import NetShape, NetSpec, fit_full_batch, hidden_activations
 from quarry.operators.splits import kfold_assign
-from quarry.operators.training import LMSSpec, lms_many, shard_rows
+from quarry.operators.training import LMSSpec, lms_many
 from quarry.plans import weather as wx
 from quarry.session import arrow_tasks, cut_lineage, scratch_path
 
@@ -109,7 +109,7 @@ def weather_next_day_sgd(
     rows, inputs = sgd_rows(days, out_dir)
     design, (xm, xs, tm, ts) = _standardized_design(rows, inputs)
     design = cut_lineage(design)
-    fit = lms_many(shard_rows(design, "row_key"), [LMSSpec("sgd", "tr", lr)], "x", "t", "ord", epochs)
+    fit = lms_many(design, [LMSSpec("sgd", "tr", lr)], "x", "t", "ord", epochs)
     w = fit["sgd"][epochs]
     spark.createDataFrame(
         [(["bias", *inputs], w.tolist(), xm.tolist(), xs.tolist(), tm, ts)],
@@ -132,7 +132,7 @@ def sgd_grid(days: DataFrame, rates=SGD_RATES, epoch_counts=SGD_EPOCHS) -> DataF
     design, (_, _, tm, ts) = _standardized_design(rows, inputs)
     design = cut_lineage(design)
     fits = lms_many(
-        shard_rows(design, "row_key"), [LMSSpec(str(r), "tr", r) for r in rates],
+        design, [LMSSpec(str(r), "tr", r) for r in rates],
         "x", "t", "ord", max(epoch_counts), snapshots=epoch_counts,
     )
     train = design.filter("tr")
@@ -149,6 +149,60 @@ def sgd_grid(days: DataFrame, rates=SGD_RATES, epoch_counts=SGD_EPOCHS) -> DataF
     )
 
 
+MULTI_TARGETS = ["tave", "tmax", "tmin"]
+
+
+def weather_multi_target_sgd(
+    days: DataFrame, lr: float = 0.001, epochs: int = 100, out_dir: str | None = None
+) -> DataFrame:
+    """Forecast the next day's mean, highest and lowest temperature with one linear model.
+
+    Inputs are the day's measures but gusts; rows with any input or target
+    missing are left out. The model is fitted by stochastic gradient descent on
+    standardized inputs and targets, days before 2024 being the training rows.
+    Weights, means and deviations are written to ``out_dir`` (fresh under the
+    checkpoint root when not given). One row per target and split: ``n`` and the
+    ``rmse`` in degrees.
+    """
+    spark = days.sparkSession
+    out_dir = out_dir or scratch_path(spark, "multi-target-forecast")
+    inputs, targets = wx.FORECAST_INPUTS, [f"next_{t}" for t in MULTI_TARGETS]
+    rows = wx.with_next_row(days, "station_id", "obs_date", MULTI_TARGETS, F.year("obs_date"))
+    split = F.when(F.col("obs_date") < F.lit(wx.TEST_START), "train").otherwise("test")
+    rows = cut_lineage(
+        rows.dropna(subset=[*inputs, *targets])
+        .select("station_id", "obs_date", *inputs, *targets, split.alias("split"))
+    )
+    train = rows.where("split = 'train'")
+    (xm, xs), (tm, ts) = scaling(train, inputs), scaling(train, targets)
+
+    def scaled(cols, means, stds):
+        return F.array(*[(F.col(c) - float(m)) / float(s) for c, m, s in zip(cols, means, stds)])
+
+    design = rows.select(
+        "split", *targets, scaled(inputs, xm, xs).alias("x"), scaled(targets, tm, ts).alias("t"),
+        (F.col("split") == "train").alias("tr"), visit_key().alias("ord"),
+    )
+    w = lms_many(design, [LMSSpec("sgd", "tr", lr)], "x", "t", "ord", epochs)["sgd"][epochs]
+    spark.createDataFrame(
+        [(["bias", *inputs], MULTI_TARGETS, w.T.tolist(), xm.tolist(), xs.tolist(), tm.tolist(), ts.tolist())],
+        "terms array<string>, targets array<string>, weights array<array<double>>, "
+        "input_mean array<double>, input_std array<double>, target_mean array<double>, target_std array<double>",
+    ).write.parquet(f"{out_dir}/model")
+    errors = [
+        F.struct(
+            F.lit(name).alias("target"),
+            (_degrees(w[:, i], float(tm[i]), float(ts[i])) - F.col(targets[i])).alias("error"),
+        )
+        for i, name in enumerate(MULTI_TARGETS)
+    ]
+    return (
+        design.select("split", F.inline(F.array(*errors)))
+        .groupBy("target", "split")
+        .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"))
+    )
+
+
 # ------------------------------------------------------------------- MLP
 
 
@@ -320,6 +374,10 @@ def weather_next_day_sgd_job(spark, data_dir):
     return weather_next_day_sgd(_days(spark, data_dir))
 
 
+def weather_multi_target_sgd_job(spark, data_dir):
+    return weather_multi_target_sgd(_days(spark, data_dir))
+
+
 def sgd_grid_job(spark, data_dir):
     return sgd_grid(_days(spark, data_dir))
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quarry.plans import forecasts as fc
@@ -33,6 +34,28 @@ def test_sgd_forecast_near_least_squares(spark, days, tmp_out):
         assert spark.read.parquet(f"{tmp_out}/sgd/{part}").count() > 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_three_targets_near_least_squares(spark, tmp_out, scale):
+    days = wx.station_days(wx.load_weather(spark, data_dir(scale)))
+    got = {(r.target, r.split): r for r in fc.weather_multi_target_sgd(days, out_dir=tmp_out + "/multi").collect()}
+    rows = wx.with_next_row(days, "station_id", "obs_date", fc.MULTI_TARGETS, F.year("obs_date"))
+    targets = [f"next_{t}" for t in fc.MULTI_TARGETS]
+    data = rows.dropna(subset=[*wx.FORECAST_INPUTS, *targets]).toPandas()
+    train = (data["obs_date"] < wx.TEST_START).to_numpy()
+    a = np.column_stack([np.ones(len(data)), data[wx.FORECAST_INPUTS].to_numpy(float)])
+    # Below a thousand rows, a hundred epochs at this rate are too few updates to come near.
+    near = {"train": 1.05, "test": 1.10} if train.sum() >= 1000 else {"train": 1.5, "test": 1.5}
+    for name, column in zip(fc.MULTI_TARGETS, targets, strict=True):
+        y = data[column].to_numpy(float)
+        error = a @ np.linalg.lstsq(a[train], y[train], rcond=None)[0] - y
+        for split, part in (("train", train), ("test", ~train)):
+            best = np.sqrt((error[part] ** 2).mean())
+            assert got[name, split].n == part.sum() and got[name, split].rmse <= near[split] * best
+        assert got[name, "train"].rmse >= np.sqrt((error[train] ** 2).mean()) * (1 - 1e-9)
+    model = spark.read.parquet(tmp_out + "/multi/model").first()
+    assert len(model.weights) == 3 and len(model.weights[0]) == len(model.terms)
+
+
 def test_sgd_grid_never_beats_least_squares(spark, days):
     ls_train, _ = _least_squares_rmse(spark, days)
     grid = fc.sgd_grid(days).collect()

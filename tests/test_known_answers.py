@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.training import LMSSpec, lms_many, shard_rows
+from quarry.operators import training
+from quarry.operators.training import LMSSpec, lms_many
 
 X = [1.0, 2.0, 3.0, 4.0, 5.0, 8.0, 9.0, 11.0]
 
@@ -30,7 +31,7 @@ def test_online_linear_fit_matches_known_weights_and_predictions(spark):
         ((F.col("t") - st.mt) / st.st).alias("ts"),
         F.lit(True).alias("tr"),
     )
-    fit = lms_many(shard_rows(design, "row_id"), [LMSSpec("m", "tr", 0.001)], "xs", "ts", "row_id", 1000)
+    fit = lms_many(design, [LMSSpec("m", "tr", 0.001)], "xs", "ts", "row_id", 1000)
     w = fit["m"][1000]
     assert w[0] == pytest.approx(1.86e-5, rel=0.01, abs=1e-7) and w[1] == pytest.approx(0.992, rel=0.01)
     pred = (w[0] + w[1] * (np.array(X) - st.mx) / st.sx) * st.st + st.mt
@@ -40,27 +41,26 @@ def test_online_linear_fit_matches_known_weights_and_predictions(spark):
     assert rmse == pytest.approx(0.0176, rel=0.01)
 
 
-@pytest.mark.parametrize("rows_per_shard", [1000, 15])
-def test_epoch_maps_equal_row_by_row_updates(spark, rows_per_shard):
+@pytest.mark.parametrize("maps_per_task", [256, 3])
+@pytest.mark.parametrize("parts", [1, 11])
+def test_fit_equals_row_by_row_updates_for_any_partitioning(spark, monkeypatch, parts, maps_per_task):
+    monkeypatch.setattr(training, "MAPS_PER_TASK", maps_per_task)
+    monkeypatch.setattr(training, "ORDER_RANGES", parts)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 3))
-    t = x @ np.array([0.5, -1.0, 2.0]) + 0.1 * rng.normal(size=40)
+    targets = x @ np.array([[0.5, 1.0], [-1.0, 0.0], [2.0, -3.0]]) + 0.1 * rng.normal(size=(40, 2))
     df = spark.createDataFrame(
-        [(i, x[i].tolist(), float(t[i]), True) for i in range(40)],
-        "row_id long, xs array<double>, ts double, tr boolean",
-    )
-    sharded = shard_rows(df, "row_id", rows_per_shard=rows_per_shard)
-    got = lms_many(sharded, [LMSSpec("m", "tr", 0.05)], "xs", "ts", "row_id", 5, snapshots=[2])["m"]
-    shards = {r.row_id: r._shard for r in sharded.select("row_id", "_shard").collect()}
-    w = np.zeros(4)
+        [(i, x[i].tolist(), float(targets[i, 0]), targets[i].tolist(), i != 7) for i in range(40)],
+        "row_id long, xs array<double>, ts double, both array<double>, tr boolean",
+    ).repartition(5)
+    one = lms_many(df, [LMSSpec("m", "tr", 0.05)], "xs", "ts", "row_id", 5, snapshots=[2])["m"]
+    both = lms_many(df, [LMSSpec("m", "tr", 0.05)], "xs", "both", "row_id", 5)["m"]
+    w = np.zeros((4, 2))
     for epoch in range(1, 6):
-        mixed = []
-        for s in sorted(set(shards.values())):
-            v = w.copy()
-            for i in sorted(i for i in shards if shards[i] == s):
+        for i in range(40):
+            if i != 7:
                 xi = np.concatenate([[1.0], x[i]])
-                v += 0.05 * xi * (t[i] - xi @ v)
-            mixed.append(v)
-        w = np.mean(mixed, axis=0)
+                w += 0.05 * np.outer(xi, targets[i] - xi @ w)
         if epoch in (2, 5):
-            assert np.allclose(got[epoch], w, rtol=1e-9, atol=1e-12)
+            assert np.allclose(one[epoch], w[:, 0], rtol=1e-9, atol=1e-12)
+    assert np.allclose(both[5], w, rtol=1e-9, atol=1e-12)
