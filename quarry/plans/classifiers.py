@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import dot
+from quarry.operators.hinge import hinge_many
 from quarry.operators.neighbors import nearest_neighbors
 from quarry.operators.splits import (
     before_key,
@@ -44,6 +45,7 @@ from quarry.plans import molecules as mol
 from quarry.session import cut_lineage, scratch_path
 
 SEED = 0
+PENALTIES = [0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 C_GAMMA_GRID = [0.1, 1.0, 10.0, 100.0]
 NEIGHBOR_COUNTS = [1, 3, 5, 10, 15, 20, 25, 30]
 LEARNING_SIZES = [10, 20, 40, 80, 200, 400, 800]
@@ -161,28 +163,11 @@ def perceptron_fit(std: DataFrame, seed: int = SEED) -> DataFrame:
     return _split_frame(acc, "p")
 
 
-def linear_svc_weights(train: DataFrame, c: float = 1.0, features: str = "features") -> tuple[np.ndarray, float]:
-    """Hinge-loss soft-margin fit with MLlib: 0.5|w|^2 + C sum hinge, as regParam = 1/(nC)."""
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.functions import array_to_vector
-
-    rows = train.select(
-        array_to_vector(features).alias("fv"), ((F.col("y") + 1) / 2).cast("double").alias("label")
-    )
-    n = rows.count()
-    svc = LinearSVC(
-        featuresCol="fv", labelCol="label", regParam=1.0 / (n * c),
-        standardization=False, fitIntercept=True, maxIter=300, tol=1e-6,
-    )
-    model = svc.fit(rows)
-    return model.coefficients.toArray(), float(model.intercept)
-
-
 def linear_svm_fit(std: DataFrame, c: float = 1.0, seed: int = SEED) -> DataFrame:
     """Train/test accuracy of the hinge-loss linear classifier (C = 1) on a 70/30 split."""
     data = cut_lineage(with_holdout(std, seed))
-    w, b = linear_svc_weights(data.filter("tr"), c)
-    return _split_frame(linear_accuracy(data, {"svm": (w, b, None, None, "split")}), "svm")
+    models = hinge_many(data, [SVMSpec("svm", "tr", c)])
+    return _split_frame(svm_accuracy(data, models, {"svm": "split"}), "svm")
 
 
 def rbf_svm_fit(std: DataFrame, c: float = 1.0, seed: int = SEED) -> DataFrame:
@@ -274,25 +259,60 @@ def _vote_by_k(neighbors: DataFrame, keys: list[str], ks: Sequence[int]) -> Data
     return best.select(*keys, "k", (-F.col("b.neg")).cast("int").alias("predicted"))
 
 
-def validation_search(std: DataFrame, repeats: Sequence[int] = range(10), ks=NEIGHBOR_COUNTS) -> DataFrame:
-    """Pick k on validation rows and score it on test rows, per 70/15/15 split.
+def validation_splits(df: DataFrame, repeats: Sequence[int]) -> dict[int, F.Column]:
+    """Per seed, a column that deals rows 70/15/15 to 'train', 'val' and 'test'."""
 
-    One exact search per repeat finds the largest k neighbours among that
-    repeat's training rows; every smaller k reuses its leading neighbours.
-    """
     def cuts(n):
         h = math.ceil(0.3 * n - 1e-12)
         return [math.ceil(0.5 * h), h]
 
-    keys = rank_keys_many(std, "mol_id", repeats, cuts)
-    frames = []
+    keys, out = rank_keys_many(df, "mol_id", repeats, cuts), {}
     for r in repeats:
         n, k = keys[r]
         n_test, h = cuts(n)
         test = F.lit(False) if n_test <= 0 else before_key("mol_id", r, k.get(n_test))
         held = F.lit(False) if h <= 0 else before_key("mol_id", r, k.get(h))
-        split = F.when(test, "test").when(held, "val").otherwise("train")
-        frames.append(std.withColumn("split", split).withColumn("repeat", F.lit(r)))
+        out[r] = F.when(test, "test").when(held, "val").otherwise("train")
+    return out
+
+
+def svm_penalty_search(
+    std: DataFrame, repeats: Sequence[int] = range(10), penalties: Sequence[float] = PENALTIES
+) -> DataFrame:
+    """Choose the linear classifier's penalty C on validation rows and score the choice on test rows.
+
+    One row per repeat, each with a 70/15/15 split of its own: ``best_c`` (the
+    smallest on a tie), ``val_accuracy`` and ``test_accuracy``. All penalties of
+    all repeats are fitted together on training rows alone.
+    """
+    splits = validation_splits(std, repeats)
+    data = std.withColumns({f"split{r}": splits[r] for r in repeats})
+    data = cut_lineage(data.withColumns({f"tr{r}": F.col(f"split{r}") == "train" for r in repeats}))
+    specs = {f"{r}|{c}": SVMSpec(f"{r}|{c}", f"tr{r}", c) for r in repeats for c in penalties}
+    models = hinge_many(data, list(specs.values()))
+    scores = svm_accuracy(data, models, {name: f"split{name.split('|')[0]}" for name in specs})
+    name = F.split("model", r"\|")
+    return (
+        scores.groupBy(name[0].cast("int").alias("repeat"), name[1].cast("double").alias("c"))
+        .agg(
+            F.max(F.when(F.col("grp") == "val", F.col("accuracy"))).alias("val_accuracy"),
+            F.max(F.when(F.col("grp") == "test", F.col("accuracy"))).alias("test_accuracy"),
+        )
+        .groupBy("repeat")
+        .agg(F.min_by(F.struct("c", "val_accuracy", "test_accuracy"), F.struct(-F.col("val_accuracy"), "c")).alias("b"))
+        .select("repeat", F.col("b.c").alias("best_c"), "b.val_accuracy", "b.test_accuracy")
+        .orderBy("repeat")
+    )
+
+
+def validation_search(std: DataFrame, repeats: Sequence[int] = range(10), ks=NEIGHBOR_COUNTS) -> DataFrame:
+    """Pick k on validation rows and score it on test rows, per 70/15/15 split.
+
+    One exact search per repeat finds the largest k neighbours among that
+    repeat's training rows; every smaller k reuses its leading neighbours.
+    """
+    splits = validation_splits(std, repeats)
+    frames = [std.withColumn("split", splits[r]).withColumn("repeat", F.lit(r)) for r in repeats]
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)
@@ -358,16 +378,17 @@ def pca_sweep(std: DataFrame, seed: int = SEED, sizes: Sequence[int] = PCA_SIZES
     knn = votes.join(queries.select(F.col("k").alias("kk"), "mol_id", "y"), ["kk", "mol_id"]).groupBy("kk").agg(
         F.avg((F.col("predicted") == F.col("y")).cast("double")).alias("accuracy")
     ).select(F.lit("knn").alias("estimator"), F.col("kk").cast("int").alias("k"), "accuracy")
-    rows = []
-    for k in sizes:
-        subset = stacked.filter(F.col("k") == k)
-        w, b = linear_svc_weights(subset.filter("tr"))
-        acc = linear_accuracy(subset, {"svm": (w, b, None, None, "split")}).filter(F.col("grp") == "test")
-        rows.append(acc.select(F.lit("linear_svm").alias("estimator"), F.lit(k).alias("k"), "accuracy"))
-    out = knn
-    for r in rows:
-        out = out.unionByName(r)
-    return out
+    # Shorter rows are filled up with zeros, whose weights stay 0, so all sizes are fitted together.
+    zeros = F.array_repeat(F.lit(0.0), F.lit(max(sizes)) - F.col("k"))
+    even = stacked.withColumn("features", F.concat("features", zeros)).withColumns(
+        {f"tr{k}": F.col("tr") & (F.col("k") == k) for k in sizes}
+        | {f"of{k}": F.when(F.col("k") == k, F.col("split")) for k in sizes}
+    )
+    models = hinge_many(even, [SVMSpec(str(k), f"tr{k}") for k in sizes])
+    linear = svm_accuracy(even, models, {str(k): f"of{k}" for k in sizes}).where("grp = 'test'")
+    return knn.unionByName(
+        linear.select(F.lit("linear_svm").alias("estimator"), F.col("model").cast("int").alias("k"), "accuracy")
+    )
 
 
 def _fold_specs(data: DataFrame, folds: Sequence[int], fold_col: str, grid, prefix: str):
@@ -492,6 +513,10 @@ def perceptron_fit_job(spark, data_dir):
     return perceptron_fit(_standardized(spark, data_dir))
 
 
+def svm_penalty_search_job(spark, data_dir):
+    return svm_penalty_search(_standardized(spark, data_dir))
+
+
 def linear_svm_fit_job(spark, data_dir):
     return linear_svm_fit(_standardized(spark, data_dir))
 
