@@ -254,7 +254,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, bits: int = 64) -> DataFr
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text")).select(
-        "*", F.xxhash64("lang").alias("lang_key"), F.xxhash64("lang", "text").cast("int").alias("doc")
+        "*", F.xxhash64("lang").alias("lang_key"), F.hash("lang", "text").alias("doc")
     )
     words = frequent_prints(texts, [0, 1], least, None, bits)
     pairs = frequent_prints(texts, [2], least, print_filter(words), bits)
