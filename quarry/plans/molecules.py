@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import dot, fill_nan, zero_count
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.linalg import centered_gram
-from quarry.operators.neighbors import majority_vote, nearest_neighbors
+from quarry.operators.neighbors import majority, nearest_neighbors, neighbor_lists
 from quarry.operators.splits import (
     kfold_assign,
     kfold_rotations,
     train_test_split,
     train_val_test_split,
 )
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 POSITIVE_LABEL = "RB"
@@ -232,12 +233,12 @@ def add_noise_features(
 
 def knn_predictions(standardized: DataFrame, k: int = 5) -> DataFrame:
     """Leave-one-out k-NN vote for every molecule: (mol_id, y, predicted)."""
-    nn = nearest_neighbors(
-        standardized, standardized, k, query_id="mol_id", point_id="mol_id",
-        exclude_same_id=True, carry=("y",),
+    std = cut_lineage(standardized)
+    lists = neighbor_lists(
+        std, std, k, query_id="mol_id", point_id="mol_id", exclude_same_id=True, carry=("y",)
     )
-    votes = majority_vote(nn, "mol_id", "y")
-    return standardized.select("mol_id", "y").join(votes, "mol_id")
+    votes = lists.filter(F.size("neighbors") > 0).select("mol_id", majority(F.col("neighbors.y")).alias("predicted"))
+    return std.select("mol_id", "y").join(votes, "mol_id")
 
 
 def confusion_matrix(pred: DataFrame, actual: str = "y", predicted: str = "predicted") -> DataFrame:
@@ -246,6 +247,7 @@ def confusion_matrix(pred: DataFrame, actual: str = "y", predicted: str = "predi
     The class grid is built from the distinct true classes (a bounded set)
     and left-joined to the counts, so empty cells appear as 0.
     """
+    pred = cut_lineage(pred.select(actual, predicted))
     counts = pred.groupBy(actual, predicted).agg(F.count(F.lit(1)).alias("c"))
     totals = pred.groupBy(actual).agg(F.count(F.lit(1)).alias("t"))
     classes = [r[0] for r in pred.select(actual).distinct().collect()]
@@ -335,7 +337,7 @@ def kfold_rotations_job(spark, data_dir):
 
 
 def nearest_molecules_job(spark, data_dir):
-    s = standardized(spark, data_dir)
+    s = cut_lineage(standardized(spark, data_dir))
     return nearest_neighbors(
         s, s, 3, query_id="mol_id", point_id="mol_id", exclude_same_id=True
     )
