@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import dot
 from quarry.operators.hinge import hinge_many
-from quarry.operators.neighbors import majority, nearest_neighbors, neighbor_lists
+from quarry.operators.neighbors import majority, neighbor_lists
 from quarry.operators.splits import (
     before_key,
     kfold_assign,
@@ -249,16 +249,6 @@ def scaling_ablation(prepared: DataFrame, seeds: Sequence[int] = range(10)) -> D
     )
 
 
-def _vote_by_k(neighbors: DataFrame, keys: list[str], ks: Sequence[int]) -> DataFrame:
-    """Majority vote of the first k neighbours for every k; smaller label on a tie."""
-    per_k = neighbors.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))).filter(
-        F.col("rank") <= F.col("k")
-    )
-    votes = per_k.groupBy(*keys, "k", "y").agg(F.count(F.lit(1)).alias("v"))
-    best = votes.groupBy(*keys, "k").agg(F.max(F.struct("v", (-F.col("y")).alias("neg"))).alias("b"))
-    return best.select(*keys, "k", (-F.col("b.neg")).cast("int").alias("predicted"))
-
-
 def validation_splits(df: DataFrame, repeats: Sequence[int]) -> dict[int, F.Column]:
     """Per seed, a column that deals rows 70/15/15 to 'train', 'val' and 'test'."""
 
@@ -369,23 +359,21 @@ def pca_sweep(std: DataFrame, seed: int = SEED, sizes: Sequence[int] = PCA_SIZES
     """
     data = cut_lineage(with_holdout(std, seed))
     means, comps = mol.pca_fit(data.filter("tr"), "features", None)
-    projected = mol.pca_transform(data, means, comps, "features", "pcs")
+    projected = cut_lineage(mol.pca_transform(data, means, comps, "features", "pcs").drop("features"))
     sizes = [k for k in sizes if k <= len(comps)]
-    stacked = cut_lineage(
-        projected.withColumn("k", F.explode(F.array(*[F.lit(k) for k in sizes]))).withColumn(
-            "features", F.slice("pcs", 1, F.col("k"))
-        ).drop("pcs")
+    queries = projected.filter(~F.col("tr"))
+    nn = neighbor_lists(
+        queries, projected.filter("tr"), neighbors, query_id="mol_id", point_id="mol_id", features="pcs",
+        carry=("y",), widths=sizes,
     )
-    points = stacked.filter("tr")
-    queries = stacked.filter(~F.col("tr"))
-    nn = nearest_neighbors(queries, points, neighbors, query_id="mol_id", point_id="mol_id", carry=("y",), group="k")
-    votes = _vote_by_k(nn.withColumnRenamed("k", "kk"), ["kk", "mol_id"], [neighbors]).drop("k")
-    knn = votes.join(queries.select(F.col("k").alias("kk"), "mol_id", "y"), ["kk", "mol_id"]).groupBy("kk").agg(
+    votes = nn.select(F.col("width").alias("k"), "mol_id", majority(F.col("neighbors.y")).alias("predicted"))
+    knn = votes.join(queries.select("mol_id", "y"), "mol_id").groupBy("k").agg(
         F.avg((F.col("predicted") == F.col("y")).cast("double")).alias("accuracy")
-    ).select(F.lit("knn").alias("estimator"), F.col("kk").cast("int").alias("k"), "accuracy")
+    ).select(F.lit("knn").alias("estimator"), "k", "accuracy")
     # Shorter rows are filled up with zeros, whose weights stay 0, so all sizes are fitted together.
+    stacked = projected.withColumn("k", F.explode(F.array(*[F.lit(k) for k in sizes])))
     zeros = F.array_repeat(F.lit(0.0), F.lit(max(sizes)) - F.col("k"))
-    even = stacked.withColumn("features", F.concat("features", zeros)).withColumns(
+    even = stacked.withColumn("features", F.concat(F.slice("pcs", 1, F.col("k")), zeros)).drop("pcs").withColumns(
         {f"tr{k}": F.col("tr") & (F.col("k") == k) for k in sizes}
         | {f"of{k}": F.when(F.col("k") == k, F.col("split")) for k in sizes}
     )
