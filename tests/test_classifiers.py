@@ -134,3 +134,25 @@ def test_trainers_accept_specs_without_rows(spark):
     t = df.withColumn("t", F.lit(1.0))
     fit = lms_many(shard_rows(t, "mol_id"), [LMSSpec("l", "none", 0.1)], "features", "t", "ord", 3)
     assert not fit["l"][3].any()
+
+
+def test_shards_that_advance_together_equal_passes_one_by_one(spark):
+    import pandas as pd
+
+    from quarry.operators.training import _mixed_passes, _perceptron_passes
+
+    rng = np.random.default_rng(5)
+    x, shard = rng.normal(size=(90, 4)), np.sort(rng.integers(0, 3, 90))
+    y, order = np.sign(x[:, 0] + rng.normal(size=90)), rng.permutation(90)
+    pdf = pd.DataFrame({"features": list(x), "y": y, "_shard": shard, "ord": order, "tr": order % 4 > 0})
+    center, scale, start = np.full(4, 0.5), np.full(4, 2.0), rng.normal(size=4)
+    specs = [PerceptronSpec("raw", "tr", "ord"), PerceptronSpec("std", "tr", "ord", center, scale)]
+    got = _mixed_passes(pdf, specs, {"raw": start, "std": start}, "features", "y", 0.2).set_index("model")["v"]
+    for name, rows in {"raw": x, "std": (x - center) / scale}.items():
+        total = np.zeros(6)
+        for s in range(3):
+            mine = np.flatnonzero((shard == s) & (order % 4 > 0))
+            mine = mine[np.argsort(order[mine])]
+            w, updates = _perceptron_passes(rows[mine], y[mine], start.copy(), 0.2, 1)
+            total += np.concatenate([[1, updates], w])
+        assert np.allclose(got[name], total)
