@@ -217,8 +217,9 @@ def learning_curve(std: DataFrame, seed: int = SEED, sizes: Sequence[int] = LEAR
     for s in used:
         data = data.withColumn(f"in{s}", F.col("tr") & before_key("mol_id", seed, keys.get(s)))
     data = cut_lineage(data)
-    sharded = shard_rows(data, "mol_id")
-    w = perceptron_many(sharded, [PerceptronSpec(str(s), f"in{s}", "ord") for s in used])
+    # No fit reads more than the longest prefix.
+    prefix = data.filter(f"in{max(used)}") if used else data
+    w = perceptron_many(shard_rows(prefix, "mol_id"), [PerceptronSpec(str(s), f"in{s}", "ord") for s in used])
     acc = linear_accuracy(data, {str(s): (w[str(s)], 0.0, None, None, "split") for s in used})
     return acc.filter(F.col("grp") == "test").select(
         F.col("model").cast("int").alias("size"), "accuracy"
