@@ -212,6 +212,9 @@ def action_value_fit(
     the targets from the previous round's networks. Targets are a window per
     (episode, player), at most five moves. Between rounds the scored moves
     are checkpointed, so the plan does not grow with the number of rounds.
+    A network sees each (board, action) pair once, with the mean of its targets
+    and the number of its moves: the squared error has the same gradient then as
+    over all moves, and the game has only so many pairs however many are logged.
     Returns (round, player, n, rmse) of each fit on its own targets.
     """
     import numpy as np
@@ -231,12 +234,15 @@ def action_value_fit(
         data = cut_lineage(
             _targets_from(values, "value", gamma)
             .filter(F.col("target").isNotNull())
-            .withColumn("t", F.array("target"))
+        )
+        pairs = (
+            data.groupBy("player", "x")
+            .agg(F.array(F.avg("target")).alias("t"), F.count(F.lit(1)).alias("times"))
             .withColumn("isX", F.col("player") == "X")
             .withColumn("isO", F.col("player") == "O")
         )
         specs = [NetSpec("X", shape, "isX", seed=rnd), NetSpec("O", shape, "isO", seed=rnd)]
-        fits = fit_full_batch(data, specs, "x", "t", epochs, lr)
+        fits = fit_full_batch(cut_lineage(pairs), specs, "x", "t", epochs, lr, weight="times")
         params = {s.name: (s, fits[s.name].params) for s in specs}
 
         def score(batches, params=params):
@@ -254,7 +260,7 @@ def action_value_fit(
         from pyspark.sql.types import DoubleType, StructField, StructType
 
         out_schema = StructType([*mv.schema.fields, StructField("value", DoubleType())])
-        scored = arrow_tasks(mv).mapInPandas(score, out_schema)
+        scored = cut_lineage(arrow_tasks(mv).mapInPandas(score, out_schema))
         err = data.select("episode", "step", "player", "target").join(
             scored.select("episode", "step", "value"), ["episode", "step"]
         )
@@ -263,7 +269,7 @@ def action_value_fit(
             F.sqrt(F.avg((F.col("value") - F.col("target")) ** 2)).alias("rmse"),
         )
         results.append(summary.withColumn("round", F.lit(rnd)))
-        values = cut_lineage(scored)
+        values = scored
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

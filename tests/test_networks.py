@@ -95,3 +95,16 @@ def test_probabilities_sum_to_one_and_match_argmax(spark):
     want = np.argmax(forward(shape, p, x), axis=1)
     assert [r.predicted for r in rows] == want.tolist()
     assert all(abs(sum(r.probabilities) - 1) < 1e-12 for r in rows)
+
+
+def test_rows_with_a_count_fit_like_their_copies(spark):
+    from quarry.operators.networks import NetShape, NetSpec, fit_full_batch
+
+    rows = [([0.1 * i, 1.0 - i], [t], True) for i in range(6) for t in (0.2 * i, 1.0, -0.5)]
+    mean = [([0.1 * i, 1.0 - i], [(0.2 * i + 0.5) / 3], True, 3) for i in range(6)]
+    spec = [NetSpec("n", NetShape(1, 2, dense=[4], outputs=1, act="tanh"), "tr")]
+    single = spark.createDataFrame(rows, "x array<double>, t array<double>, tr boolean")
+    counted = spark.createDataFrame(mean, "x array<double>, t array<double>, tr boolean, times long")
+    a = fit_full_batch(single, spec, "x", "t", 20, 0.01)["n"].params
+    b = fit_full_batch(counted, spec, "x", "t", 20, 0.01, weight="times")["n"].params
+    assert abs(a - b).max() < 1e-8
