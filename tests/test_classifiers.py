@@ -113,6 +113,31 @@ def test_subsampled_hessian_reaches_the_same_minimum(spark):
     assert np.allclose(exact, sampled, rtol=1e-4, atol=1e-6)
 
 
+def test_kernel_fit_on_sampled_hessian_reaches_the_same_minimum(spark):
+    from quarry.operators.training import nystrom_whitening
+
+    df, x, y, _ = _toy(spark, n=400, d=3)
+    spec = SVMSpec("k", "tr", c=1.0, gamma=0.3, landmarks=x[:8], whiten=nystrom_whitening(x[:8], 0.3))
+    exact = svm_many(df, [spec])["k"]
+    sampled = svm_many(df, [spec], hessian_rows=200, max_iter=60)["k"]
+    assert np.allclose(exact.decision(x), sampled.decision(x), rtol=1e-3, atol=1e-4)
+
+
+def test_packed_rows_hold_every_value(spark, monkeypatch):
+    from quarry.operators import training
+
+    monkeypatch.setattr(training, "BLOCK_ROWS", 3)
+    rows = [(i, [i + 0.5, -1.0], None if i == 4 else i % 2 == 0) for i in range(10)]
+    packed = training.PackedRows(spark.createDataFrame(rows, "id long, x array<double>, even boolean"), 2)
+    cells = [tuple(r.asDict().values()) for r in packed.frame.collect()]
+    got = [
+        (int(i), list(x), bool(e))
+        for ids, xs, even in cells
+        for i, x, e in zip(np.frombuffer(ids, "int64"), np.frombuffer(xs).reshape(-1, 2), np.frombuffer(even, "bool"))
+    ]
+    assert sorted(got) == [(i, x, bool(even)) for i, x, even in rows]
+
+
 def test_specs_sharing_a_training_column_fit_independently(spark):
     df, x, y, _ = _toy(spark, n=120, d=3)
     specs = [SVMSpec(f"s{c}", "tr", c=c) for c in (0.1, 1.0, 10.0)]
