@@ -328,8 +328,9 @@ def network_score(days: DataFrame, model_path: str | None = None) -> DataFrame:
 def architecture_cv(days: DataFrame, shapes: dict[str, list[int]] = SHAPES, k: int = 3, seed: int = 0) -> DataFrame:
     """Mean rmse (degrees) on train, validation and test rows over all fold rotations, per shape.
 
-    Every (shape, rotation) network is trained in the same passes; each is
-    scaled by its own training rows (means and sample deviations).
+    Rotations that only swap validation and test rows share one network. All
+    networks are trained in the same passes; each is scaled by its own training
+    rows (means and sample deviations).
     """
     rows = wx.forecast_rows(days)
     design = _mlp_design(rows, wx.FORECAST_INPUTS)
@@ -346,15 +347,22 @@ def architecture_cv(days: DataFrame, shapes: dict[str, list[int]] = SHAPES, k: i
     flat = cut_lineage(flat)
     specs, groups = [], {}
     for v, t in pairs:
+        if v > t:  # trained on the same rows as (t, v)
+            continue
         train = flat.filter(F.col(f"tr{v}{t}"))
         xm, xs = scaling(train, wx.FORECAST_INPUTS, 1)
         tm, ts = scaling(train, ["target_tave"], 1)
         for name, hidden in shapes.items():
             key = f"{name}#{v}{t}"
             specs.append(_net_spec(key, hidden, f"tr{v}{t}", (xm, xs, float(tm[0]), float(ts[0])), seed))
-            groups[key] = f"role{v}{t}"
     fits = fit_full_batch(flat, specs, "x", "t", MLP_EPOCHS, MLP_RATE)
-    errs = regression_errors(flat, {s.name: (s, fits[s.name].params) for s in specs}, groups)
+    models = {}
+    for s in specs:
+        name, (v, t) = s.name.split("#")
+        for val, test in ((v, t), (t, v)):
+            models[f"{name}#{val}{test}"] = s, fits[s.name].params
+            groups[f"{name}#{val}{test}"] = f"role{val}{test}"
+    errs = regression_errors(flat, models, groups)
     per_shape = errs.withColumn("arch", F.split("model", "#").getItem(0))
     return per_shape.groupBy("arch").agg(
         F.avg(F.when(F.col("grp") == "train", F.col("rmse"))).alias("train_rmse"),

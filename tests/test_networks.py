@@ -108,3 +108,32 @@ def test_rows_with_a_count_fit_like_their_copies(spark):
     a = fit_full_batch(single, spec, "x", "t", 20, 0.01)["n"].params
     b = fit_full_batch(counted, spec, "x", "t", 20, 0.01, weight="times")["n"].params
     assert abs(a - b).max() < 1e-8
+
+
+def test_full_batch_fit_is_the_same_over_many_tasks(spark, monkeypatch):
+    from quarry.operators import networks
+
+    rng = np.random.default_rng(3)
+    rows = [([float(a), float(b)], [float(a - b)], bool(i % 4)) for i, (a, b) in enumerate(rng.normal(size=(60, 2)))]
+    df = spark.createDataFrame(rows, "x array<double>, t array<double>, tr boolean").repartition(3)
+    spec = [networks.NetSpec("n", networks.NetShape(1, 2, dense=[3]), "tr")]
+    one = networks.fit_full_batch(df, spec, "x", "t", 5, 0.01)["n"]
+    monkeypatch.setattr(networks, "ROWS_PER_SHARD", 10)
+    many = networks.fit_full_batch(df, spec, "x", "t", 5, 0.01)["n"]
+    assert np.allclose(one.params, many.params) and np.allclose(one.losses, many.losses)
+
+
+def test_shape_comparison_trains_once_for_the_same_rows(spark, monkeypatch):
+    from conftest import data_dir
+    from quarry.plans import forecasts
+
+    fitted, fit = [], forecasts.fit_full_batch
+
+    def counted(df, specs, *rest):
+        fitted.extend(s.name for s in specs)
+        return fit(df, specs, *rest)
+
+    monkeypatch.setattr(forecasts, "fit_full_batch", counted)
+    days = forecasts._days(spark, data_dir("sf0.001"))
+    (row,) = forecasts.architecture_cv(days, {"[]": []}).collect()
+    assert len(fitted) == 3 and min(row.train_rmse, row.val_rmse, row.test_rmse) > 0
