@@ -18,7 +18,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import dot
 from quarry.operators.hinge import hinge_many
 from quarry.operators.neighbors import majority, neighbor_lists
 from quarry.operators.splits import (
@@ -34,6 +33,7 @@ from quarry.operators.training import (
     PerceptronSpec,
     SVMModel,
     SVMSpec,
+    _cores,
     landmark_rows,
     nystrom_whitening,
     perceptron_many,
@@ -58,10 +58,6 @@ LANDMARKS = 256
 # ------------------------------------------------------------------ helpers
 
 
-def _lit_array(values) -> F.Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
 def linear_accuracy(
     df: DataFrame,
     models: dict[str, tuple],
@@ -73,21 +69,11 @@ def linear_accuracy(
     ``models`` maps a name to (weights, bias, center, scale, eval_col); the
     prediction is the sign of the score, and a score of 0 predicts 0.
     """
-    items = []
-    for name, (w, b, center, scale, eval_col) in models.items():
-        x = F.col(features)
-        if center is not None:
-            c_arr, s_arr = _lit_array(center), _lit_array(scale)
-            x = F.transform(x, lambda v, i: (v - F.element_at(c_arr, i + 1)) / F.element_at(s_arr, i + 1))
-        score = dot(x, _lit_array(w)) + F.lit(float(b))
-        correct = (F.signum(score) == F.col(label).cast("double")).cast("double")
-        items.append(
-            F.struct(F.lit(name).alias("model"), F.col(eval_col).cast("string").alias("grp"), correct.alias("ok"))
-        )
-    exploded = df.select(F.explode(F.array(*items)).alias("r")).select("r.*")
-    return exploded.filter(F.col("grp").isNotNull()).groupBy("model", "grp").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("ok").alias("accuracy")
-    )
+    fitted = {
+        name: SVMModel(SVMSpec(name, "", center=center, scale=scale), np.append(w, b))
+        for name, (w, b, center, scale, _) in models.items()
+    }
+    return svm_accuracy(df, fitted, {name: m[4] for name, m in models.items()}, features, label)
 
 
 def _split_frame(acc: DataFrame, model: str) -> DataFrame:
@@ -183,6 +169,8 @@ def rbf_svm_fit(std: DataFrame, c: float = 1.0, seed: int = SEED) -> DataFrame:
 
 def _multi_holdout(df: DataFrame, seeds: Sequence[int], test_size: float) -> DataFrame:
     """One exact split per seed, as split{seed}, tr{seed} and ord{seed} columns."""
+    # A few numbers a row may arrive in one partition, which is too much hashing for one task.
+    df = cut_lineage(df.repartition(_cores(df)))
     keys = rank_keys_many(df, "mol_id", seeds, lambda n: [math.ceil(n * test_size - 1e-12)])
     cols = []
     for s in seeds:

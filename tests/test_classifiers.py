@@ -181,3 +181,12 @@ def test_shards_that_advance_together_equal_passes_one_by_one(spark):
             w, updates = _perceptron_passes(rows[mine], y[mine], start.copy(), 0.2, 1)
             total += np.concatenate([[1, updates], w])
         assert np.allclose(got[name], total)
+
+
+def test_shared_splits_are_dealt_over_all_cores(spark):
+    # Distinct short rows fit one partition, but every split hashes each of them.
+    rows = spark.range(2000).withColumnRenamed("id", "mol_id").dropDuplicates(["mol_id"])
+    data = cl._multi_holdout(rows, [3, 4], 0.3)
+    parts = data.groupBy(F.spark_partition_id()).count().count()
+    assert parts == min(2000, spark.sparkContext.defaultParallelism)
+    assert data.where("tr3").count() == data.where("tr4").count() == 1400
