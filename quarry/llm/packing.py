@@ -44,8 +44,8 @@ REOPENED = 3
 
 #: Words whose tokens a task keeps for reuse; beyond that it starts afresh.
 KEPT_WORDS = 300_000
-#: Text that is tokenized at once.
-SLICE_BYTES = 12 << 20
+#: Text that is tokenized at once; a task holds about ten times as much in arrays.
+SLICE_BYTES = 4 << 20
 #: Words are encoded in rows of so many, with this mark between them.
 ROW_WORDS, MARK = 1000, "\x01"
 _CLOSING_MARKS = r"([a-z])([,.;:!?#$%&*]+)(\s|$)"

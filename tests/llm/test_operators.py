@@ -9,9 +9,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quarry.llm import chat, decontaminate, language_model, packing, quality, repeats
+from quarry.llm import chat, decontaminate, hashing, language_model, packing, quality, repeats
 from quarry.llm import secrets, sharding, similarity, toxicity
 
 SCHEMA = "doc_id long, text string, key string, node string, row string, length string"
@@ -215,3 +216,21 @@ def test_ordinal_model_recovers_grades(spark):
     rows = by_id(toxicity.score_severity(docs, toxicity.fit_severity(docs, grades)))
     right = [rows[i]["grade"] == i % 3 for i in range(200, 300)]
     assert sum(right) >= 90 and len(rows) == 301
+
+
+def test_tokenizing_keeps_to_a_bounded_slice_of_memory():
+    import tracemalloc
+
+    from tokenizers import Tokenizer
+
+    texts = pa.array(["some words that return in every text " * 400] * 1000)
+    words = packing.WordTokens(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)))
+    tracemalloc.start()
+    tokens = 0
+    for begin, end in hashing.slices(hashing.text_bytes(texts)[1], packing.SLICE_BYTES):
+        ids, _ = packing.text_tokens(texts.slice(begin, end - begin), words)
+        tokens += len(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens > 1000 * 400 * 7
+    assert peak < 64 << 20
