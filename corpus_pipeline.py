@@ -68,8 +68,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with the benchmark."""
     rows = _keyed(docs)
-    hit = match_benchmark(_by_key(rows), read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return rows.join(hit.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("row.*")
+    found = match_benchmark(_by_key(rows), read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
+    # Written first, so that Spark sees how few keys these are and need not shuffle the texts.
+    hit = staged(found.select(F.col("doc_id").alias("row_key")), "benchmark-documents")
+    return rows.join(hit, "row_key", "left_anti").select("row.*")
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,21 @@ def test_missing_and_repeated_ids_and_clashing_columns(spark, tmp_out):
     assert found(corpus_pipeline.near_duplicates(spark, docs, tmp_out)) == [*given[:4], given[5]]
 
 
+def test_texts_are_not_shuffled_to_drop_benchmark_passages(spark, tmp_out):
+    passage = prose(30)
+    rows = [(i, prose(200)) for i in range(400)] + [(400, f"{prose(60)} {passage}")]
+    docs = tables(spark, tmp_out, rows, passage)
+    kept = corpus_pipeline.benchmark_passages(spark, docs, tmp_out)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    given = spark.conf.get(limit)
+    spark.conf.set(limit, "64kb")  # less than the texts, more than one key
+    try:
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, given)
+    assert kept.count() == 400
+
+
 def test_whole_run(spark, tmp_out):
     passage = prose(30)
     good = [prose(80) for _ in range(6)]
