@@ -137,3 +137,20 @@ def test_shape_comparison_trains_once_for_the_same_rows(spark, monkeypatch):
     days = forecasts._days(spark, data_dir("sf0.001"))
     (row,) = forecasts.architecture_cv(days, {"[]": []}).collect()
     assert len(fitted) == 3 and min(row.train_rmse, row.val_rmse, row.test_rmse) > 0
+
+
+def test_specs_of_a_few_shards_train_side_by_side(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import networks
+
+    placed, cut = [], networks.cut_lineage
+    monkeypatch.setattr(networks, "ROWS_PER_SHARD", 30)
+    monkeypatch.setattr(networks, "cut_lineage", lambda df: placed.append(cut(df)) or placed[-1])
+    rows = [(i, i % 2, [float(i % 2), 1.0], True) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, y int, x array<double>, tr boolean")
+    specs = [networks.NetSpec(n, networks.NetShape(1, 2, outputs=2), "tr") for n in "ab"]
+    fits = networks.fit_minibatch(df, specs, "x", "y", "id", 3, 10, 0.01, "id")
+    tasks = placed[0].select("_shard", "_grp", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 4 == len({r.task for r in tasks})
+    assert np.allclose(fits["a"].params, fits["b"].params) and fits["a"].losses[-1] < fits["a"].losses[0]
