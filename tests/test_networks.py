@@ -139,6 +139,18 @@ def test_shape_comparison_trains_once_for_the_same_rows(spark, monkeypatch):
     assert len(fitted) == 3 and min(row.train_rmse, row.val_rmse, row.test_rmse) > 0
 
 
+def test_full_batch_fit_keeps_only_training_rows(spark, monkeypatch):
+    from quarry.operators import networks
+
+    kept, packed = [], networks.PackedRows
+    monkeypatch.setattr(networks, "ROWS_PER_SHARD", 10)
+    monkeypatch.setattr(networks, "PackedRows", lambda df, parts: kept.append(df.count()) or packed(df, parts))
+    rows = [([float(i)], [float(-i)], [True, False, None][i % 3]) for i in range(30)]
+    df = spark.createDataFrame(rows, "x array<double>, t array<double>, tr boolean")
+    networks.fit_full_batch(df, [networks.NetSpec("n", networks.NetShape(1, 1), "tr")], "x", "t", 2, 0.01)
+    assert kept == [10]
+
+
 def test_specs_of_a_few_shards_train_side_by_side(spark, monkeypatch):
     from pyspark.sql import functions as F
 
